@@ -38,6 +38,15 @@ def project_activity(scored: DataFrame, keep: list[str] | None = None) -> DataFr
     return out.select(*(keep or []), *ACTIVITY_COLUMNS)
 
 
+def project_all(scored: DataFrame, keep: list[str] | None = None) -> dict[str, DataFrame]:
+    """The three fact projections of the same rows."""
+    return {
+        "cdr_details": project_details(scored, keep),
+        "cdr_activity": project_activity(scored, keep),
+        "cdr_fraud_analysis": project_fraud_analysis(scored, keep),
+    }
+
+
 def project_details(scored: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return scored.select(*_typed(DETAILS_COLUMNS, keep or []))
 
