@@ -101,3 +101,27 @@ def violation_reasons() -> Column:
         F.when(F.coalesce(phone_too_long(), F.lit(False)), F.array(F.lit("phone_length"))).otherwise(empty),
         F.when(F.coalesce(risk_out_of_domain(), F.lit(False)), F.array(F.lit("risk_domain"))).otherwise(empty),
     )
+
+
+def invalid_row_reasons() -> Column:
+    """Why a raw usage row cannot be a valid record, in a fixed order (empty when valid):
+    'phone_null', 'phone_length', 'negative_value', 'label_unreadable'.  NULL numbers are not
+    a reason."""
+    from callsift.functions.rules import label_readable
+    from callsift.schemas import NUMERIC_COLUMNS
+
+    empty = F.array().cast("array<string>")
+    negative = F.lit(False)
+    for c in NUMERIC_COLUMNS:
+        negative = negative | F.coalesce(F.col(c) < 0, F.lit(False))
+    return F.concat(
+        F.when(F.col("phone_number").isNull(), F.array(F.lit("phone_null"))).otherwise(empty),
+        F.when(F.coalesce(phone_too_long(), F.lit(False)), F.array(F.lit("phone_length"))).otherwise(empty),
+        F.when(negative, F.array(F.lit("negative_value"))).otherwise(empty),
+        F.when(~label_readable("is_fraud"), F.array(F.lit("label_unreadable"))).otherwise(empty),
+    )
+
+
+def quarantine_rows(raw: DataFrame) -> DataFrame:
+    """Raw rows (label as written) with at least one reason, with their reasons."""
+    return raw.withColumn("reasons", invalid_row_reasons()).where(F.size("reasons") > 0)

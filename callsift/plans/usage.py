@@ -473,3 +473,34 @@ SELECT phone_number, batch_date, daily_charge, prior_days, prior_mean, prior_std
        (daily_charge - prior_mean) / prior_std AS z
 FROM stats WHERE prior_days >= 3 AND prior_std > 0 AND (daily_charge - prior_mean) / prior_std > 3"""
 )
+
+
+def quarantine_invalid_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Set aside raw rows that cannot be valid records, written to their own quarantine table
+    (apart from processed output) and read back."""
+    from callsift.operators.constraints import quarantine_rows
+    from callsift.session import work_dir
+
+    path = work_dir(spark, "quarantine")
+    quarantined = quarantine_rows(_raw(spark, root)).select("source_path", "batch_date", "phone_number", "reasons")
+    quarantined.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+QUARANTINE_INVALID_ROWS_SQL = """
+SELECT * FROM (
+  SELECT source_path, batch_date, phone_number, list_concat(
+    CASE WHEN phone_number IS NULL THEN ['phone_null'] ELSE [] END,
+    CASE WHEN length(phone_number) > 50 THEN ['phone_length'] ELSE [] END,
+    CASE WHEN coalesce(account_length < 0, false) OR coalesce(vmail_message < 0, false)
+           OR coalesce(day_mins < 0, false) OR coalesce(day_calls < 0, false) OR coalesce(day_charge < 0, false)
+           OR coalesce(eve_mins < 0, false) OR coalesce(eve_calls < 0, false) OR coalesce(eve_charge < 0, false)
+           OR coalesce(night_mins < 0, false) OR coalesce(night_calls < 0, false)
+           OR coalesce(night_charge < 0, false) OR coalesce(intl_mins < 0, false)
+           OR coalesce(intl_calls < 0, false) OR coalesce(intl_charge < 0, false)
+           OR coalesce(custserv_calls < 0, false) THEN ['negative_value'] ELSE [] END,
+    CASE WHEN is_fraud IS NOT NULL AND lower(is_fraud) NOT IN ('true', 'false', '1', '0')
+         THEN ['label_unreadable'] ELSE [] END) AS reasons
+  FROM usage_rows
+) WHERE len(reasons) > 0
+"""
