@@ -154,14 +154,21 @@ def process_landing(
     layout: OutputLayout,
     rules: RiskRules | None = None,
     steps: tuple[str, ...] = ("processed", "rejections", "audit", "ledger"),
+    headers: DataFrame | None = None,
 ) -> BatchRun:
-    """Process the given dates of a landing folder (`<landing_root>/<date>/*.csv`) in one job."""
-    batch = sources.scan_raw_files(spark, landing_root, batch_dates)
+    """Process the given dates of a landing folder (`<landing_root>/<date>/*.csv`) in one job.
+    `headers` may give each file's recorded header line (see `read_raw_files`)."""
+    batch = sources.scan_raw_files(spark, landing_root, batch_dates, headers=headers)
     return process_batch(spark, batch.rows, batch.files, layout, rules, steps=steps)
 
 
 def process_pending(
-    spark: SparkSession, landing_root: str, batch_dates: list[str], layout: OutputLayout, rules: RiskRules | None = None
+    spark: SparkSession,
+    landing_root: str,
+    batch_dates: list[str],
+    layout: OutputLayout,
+    rules: RiskRules | None = None,
+    headers: DataFrame | None = None,
 ) -> BatchRun | None:
     """Incremental run: read only the files the ingest ledger has not recorded.  New files are
     numbered after the ones already recorded for their date; other outputs stay untouched."""
@@ -173,13 +180,19 @@ def process_pending(
     paths = [r["path"] for r in pending.select("path").collect()]
     if not paths:
         return None
-    batch = sources.read_raw_files(spark, paths, landing_root)
+    batch = sources.read_raw_files(spark, paths, landing_root, headers=headers)
     offsets = recorded_file_offsets(recorded)
     return process_batch(spark, batch.rows, batch.files, layout, rules, numbering_offsets=offsets)
 
 
 def backfill(
-    spark: SparkSession, landing_root: str, first: str, last: str, layout: OutputLayout, rules: RiskRules | None = None
+    spark: SparkSession,
+    landing_root: str,
+    first: str,
+    last: str,
+    layout: OutputLayout,
+    rules: RiskRules | None = None,
+    headers: DataFrame | None = None,
 ) -> list[str]:
     """Process every date from `first` to `last` (inclusive) as its own batch, the date given
     explicitly, never read from the clock.  Rerunning a date replaces its outputs."""
@@ -187,12 +200,17 @@ def backfill(
         f"SELECT explode(sequence(DATE'{first}', DATE'{last}', INTERVAL 1 DAY))"
     ).collect()]
     for day in days:
-        process_landing(spark, landing_root, [day], layout, rules)
+        process_landing(spark, landing_root, [day], layout, rules, headers=headers)
     return days
 
 
 def reprocess_files(
-    spark: SparkSession, landing_root: str, files: DataFrame, layout: OutputLayout, rules: RiskRules | None = None
+    spark: SparkSession,
+    landing_root: str,
+    files: DataFrame,
+    layout: OutputLayout,
+    rules: RiskRules | None = None,
+    headers: DataFrame | None = None,
 ) -> None:
     """Process the listed files (`source_path`, `batch_date`) again after corrected copies landed.
 
@@ -202,7 +220,7 @@ def reprocess_files(
     days = sorted({r[0].isoformat() for r in files.select("batch_date").distinct().collect()})
     if not days:
         return
-    batch = sources.scan_raw_files(spark, landing_root, days)
+    batch = sources.scan_raw_files(spark, landing_root, days, headers=headers)
     names = landing.processed_file_names(batch.rows.select(*FILE_COLUMNS).distinct())
     targets = files.select(*FILE_COLUMNS).distinct()
     rows = batch.rows.join(targets, FILE_COLUMNS, "left_semi")
@@ -214,7 +232,12 @@ def reprocess_relanded(spark: SparkSession, landing_root: str, landed: DataFrame
     """Treat the latest landing of every file delivered more than once as a corrected copy."""
     again = landing.repeated_landings(landed).select("source_path")
     files = landed.select(*FILE_COLUMNS).distinct().join(again, "source_path", "left_semi")
-    reprocess_files(spark, landing_root, files, layout)
+    reprocess_files(spark, landing_root, files, layout, headers=recorded_headers(landed))
+
+
+def recorded_headers(landed: DataFrame) -> DataFrame:
+    """Each landed file's header line as the landing catalog recorded it (latest landing)."""
+    return landing.latest_landing(landed).select("source_path", "header_line")
 
 
 def read_processed(spark: SparkSession, layout: OutputLayout, batch_dates: list[str] | None = None) -> DataFrame:

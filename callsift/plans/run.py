@@ -53,7 +53,7 @@ def run_daily(
         return DailyRun(processed=None, failed_manifests=sorted(problems.items()), load=None)
     listed = sources.file_listing(spark, sources.list_raw_files(spark, landing_root, days), landing_root)
     chosen = [r["path"] for r in listed.join(files, FILE_COLUMNS, "left_semi").select("path").collect()]
-    batch = sources.read_raw_files(spark, chosen, landing_root)
+    batch = sources.read_raw_files(spark, chosen, landing_root, headers=daily.recorded_headers(landed))
     run = daily.process_batch(spark, batch.rows, batch.files, layout)
     stored = daily.read_processed(spark, layout, days)
     load = loading.load_batches(spark, stored, warehouse, audit_root=f"{layout.root}/load_audit")

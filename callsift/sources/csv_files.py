@@ -58,6 +58,11 @@ def _decoded_path(col: Column) -> Column:
     return F.url_decode(F.regexp_replace(col, r"\+", "%2B"))
 
 
+def _path_key(col: Column) -> Column:
+    # The listing and the scan may spell a URI's authority differently (file:/x, file:///x).
+    return F.regexp_replace(col, r"^([A-Za-z][A-Za-z0-9+.-]*:)//", "$1")
+
+
 def _relative_source_path(path: Column, landing_root: str) -> Column:
     """`<landing folder name>/<day>/<file>`: the path below the landing folder's parent."""
     folder = landing_root.rstrip("/").split("/")[-1]
@@ -115,39 +120,105 @@ def file_listing(spark: SparkSession, paths: list[str], landing_root: str) -> Da
 
 
 def scan_raw_files(
-    spark: SparkSession, landing_root: str, batch_dates: list[str], width: int = MAX_RAW_COLUMNS
+    spark: SparkSession,
+    landing_root: str,
+    batch_dates: list[str],
+    width: int = MAX_RAW_COLUMNS,
+    headers: DataFrame | None = None,
 ) -> RawBatch:
     """Read every '*.csv' file (lower case) directly in `<landing_root>/<date>/` for each date.
 
     Returns typed rows (`source_path`, `batch_date`, the 17 data columns) bound by header name, and
     the listed files.  Raises :class:`NoInputFiles` for a date without files."""
-    return read_raw_files(spark, list_raw_files(spark, landing_root, batch_dates), landing_root, width)
+    listed = list_raw_files(spark, landing_root, batch_dates)
+    return read_raw_files(spark, listed, landing_root, width, headers)
 
 
-def read_raw_files(spark: SparkSession, listed: list[str], landing_root: str, width: int = MAX_RAW_COLUMNS) -> RawBatch:
-    """Read the given raw files of a landing folder, binding columns by each file's header."""
+def read_raw_files(
+    spark: SparkSession,
+    listed: list[str],
+    landing_root: str,
+    width: int = MAX_RAW_COLUMNS,
+    headers: DataFrame | None = None,
+) -> RawBatch:
+    """Read the given raw files of a landing folder, binding columns by each file's header.
+
+    `headers` may give each file's raw first line (`source_path`, `header_line`), as a landing
+    catalog records it; the files are then read in a single pass.  Without it, header rows are
+    recognised among the rows, which costs a second pass over the files."""
     if not listed:
         raise NoInputFiles(f"no CSV files to read in {landing_root}")
-    folders = listed
     cells = (
         spark.read.schema(_cell_schema(width))
         .option("header", "false")
         .option("mode", "PERMISSIVE")
-        .csv(folders)
-        .withColumn("_path", F.col("_metadata.file_path"))
+        .csv(listed)
+        .select(
+            F.array(*[F.col(f"_c{i}") for i in range(width)]).alias("_cells"),
+            _path_key(F.col("_metadata.file_path")).alias("_path"),
+        )
     )
-    cells = cells.select(F.array(*[F.col(f"_c{i}") for i in range(width)]).alias("_cells"), "_path")
-    values = F.col("_cells")
+    listing = file_listing(spark, listed, landing_root).withColumn("_path", _path_key(F.col("path"))).drop("path")
+    if headers is not None:
+        known = headers.select("source_path", F.split(F.col("header_line"), ",", -1).alias("_raw_names"))
+        per_file = listing.join(known, "source_path", "left").select(
+            "_path",
+            "source_path",
+            "batch_date",
+            F.col("_raw_names"),
+            F.transform("_raw_names", _clean_name).alias("_names"),
+        )
+    else:
+        per_file = listing.join(_detected_headers(cells, width), "_path", "left").withColumn("_raw_names", F.col("_names"))
+    per_file = per_file.select(
+        "_path",
+        "source_path",
+        "batch_date",
+        "_raw_names",
+        *[(F.array_position("_names", NAME_TO_HEADER[n]) - 1).cast("int").alias(f"_at_{n}") for n in DATA_TYPES],
+    )
+    if len(listed) <= HEADER_BROADCAST_FILES:
+        per_file = F.broadcast(per_file)
+
+    data = cells.join(per_file, "_path", "left")
+    data = data.where(~_is_header_row(F.col("_cells"), F.col("_raw_names"), width, detected=headers is None))
+    found = F.when(
+        F.col("_raw_names").isNull(), F.raise_error(F.concat(F.lit("no header known for "), F.col("_path")))
+    ).otherwise(F.col("source_path"))
+    out = [found.alias("source_path"), F.col("batch_date")]
+    for name, dtype in DATA_TYPES.items():
+        at = F.col(f"_at_{name}")
+        raw = F.when(at >= 0, F.get(F.col("_cells"), at))
+        out.append(_typed_cell(raw, name, dtype, F.col("_path")).alias(name))
+    rows = data.select(*out)
+    return RawBatch(rows=rows, files=listing.drop("_path"), file_count=len(listed))
+
+
+def _known_names_in(cells: Column) -> Column:
     known = F.array(*[F.lit(h) for h in RAW_HEADERS])
-    names_in_row = F.size(F.filter(values, lambda c: F.array_contains(known, _clean_name(c))))
-    cells = cells.withColumn("_is_header", names_in_row >= HEADER_MIN_NAMES)
+    return F.size(F.array_intersect(cells, known))
+
+
+def _is_header_row(cells: Column, raw_names: Column, width: int, detected: bool) -> Column:
+    """The row is its file's header line.  A header holds the declared names while a data row
+    holds numbers (at most its two text fields could match), so a cheap name count screens rows
+    before the exact comparison with the recorded header."""
+    if detected:
+        return _known_names_in(cells) >= HEADER_MIN_NAMES
+    padded = F.concat(raw_names, F.array_repeat(F.lit(None).cast("string"), F.lit(width) - F.size(raw_names)))
+    return (_known_names_in(cells) >= HEADER_MIN_NAMES) & (
+        F.transform(cells, _clean_name) == F.transform(padded, _clean_name)
+    )
 
+
+def _detected_headers(cells: DataFrame, width: int) -> DataFrame:
+    """Each file's header, recognised among its rows (one pass over the files)."""
     headers = (
-        cells.where(F.col("_is_header"))
+        cells.where(_known_names_in(F.col("_cells")) >= HEADER_MIN_NAMES)
         .groupBy("_path")
-        .agg(F.count(F.lit(1)).alias("_headers"), F.max(F.transform(values, _clean_name)).alias("_names"))
+        .agg(F.count(F.lit(1)).alias("_headers"), F.max(F.transform("_cells", _clean_name)).alias("_names"))
     )
-    header_check = (
+    checked = (
         F.when(F.col("_headers") > 1, F.raise_error(F.concat(F.lit("repeated header row in "), F.col("_path"))))
         .when(
             F.col("_names")[width - 1].isNotNull(),
@@ -155,28 +226,7 @@ def read_raw_files(spark: SparkSession, listed: list[str], landing_root: str, wi
         )
         .otherwise(F.col("_names"))
     )
-    headers = headers.select("_path", header_check.alias("_names"))
-    if len(listed) <= HEADER_BROADCAST_FILES:
-        headers = F.broadcast(headers)
-
-    data = cells.where(~F.col("_is_header")).join(headers, "_path", "left")
-    data = data.withColumn(
-        "_names",
-        F.when(F.col("_names").isNull(), F.raise_error(F.concat(F.lit("no header row in "), F.col("_path")))).otherwise(
-            F.col("_names")
-        ),
-    )
-    path = _decoded_path(F.col("_path"))
-    day = F.to_date(F.regexp_extract(path, r"/([^/]+)/[^/]+$", 1), "yyyy-MM-dd")
-    out = [_relative_source_path(path, landing_root).alias("source_path"), day.alias("batch_date")]
-    for name, dtype in DATA_TYPES.items():
-        position = F.array_position(F.col("_names"), NAME_TO_HEADER[name])
-        raw = F.when(position > 0, F.get(values, (position - 1).cast("int")))
-        out.append(_typed_cell(raw, name, dtype, path).alias(name))
-    rows = data.select(*out)
-
-    files = file_listing(spark, listed, landing_root).drop("path")
-    return RawBatch(rows=rows, files=files, file_count=len(listed))
+    return headers.select("_path", checked.alias("_names"))
 
 
 def _exists(spark: SparkSession, folder: str) -> bool:
