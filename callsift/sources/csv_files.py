@@ -12,6 +12,7 @@ is within a fixed bound and as a shuffled join beyond it.  Text in a numeric col
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -148,11 +149,12 @@ def read_raw_files(
     recognised among the rows, which costs a second pass over the files."""
     if not listed:
         raise NoInputFiles(f"no CSV files to read in {landing_root}")
+    # Listed names are URIs (percent-encoded); the reader takes them decoded.
     cells = (
         spark.read.schema(_cell_schema(width))
         .option("header", "false")
         .option("mode", "PERMISSIVE")
-        .csv(listed)
+        .csv([unquote(p) for p in listed])
         .select(
             F.array(*[F.col(f"_c{i}") for i in range(width)]).alias("_cells"),
             _path_key(F.col("_metadata.file_path")).alias("_path"),
