@@ -42,7 +42,6 @@ def ingest_audit(spark: SparkSession, root: str) -> DataFrame:
 
 INGEST_AUDIT_SQL = f"""
 WITH typed AS ({TYPED_CSV_USAGE_SQL}),
-mult AS (SELECT source_path, batch_date, count(*) AS c FROM typed GROUP BY ALL),
 per_file AS (
   SELECT source_path, batch_date, sum(c) AS records, count(*) FILTER (WHERE c > 1) AS dups
   FROM (SELECT source_path, batch_date, count(*) AS c FROM typed
@@ -267,3 +266,45 @@ UNION ALL
 
 def landed_csv_files(spark: SparkSession, root: str) -> DataFrame:
     return tables.landed_files(spark, root).where(is_csv_name("source_path"))
+
+
+FILE_LINEAGE_SQL = f"""
+WITH typed AS (
+  SELECT source_path, batch_date, phone_number, account_length, vmail_message, day_mins, day_calls, day_charge,
+         eve_mins, eve_calls, eve_charge, night_mins, night_calls, night_charge, intl_mins, intl_calls,
+         intl_charge, custserv_calls,
+         CASE WHEN lower(is_fraud) IN ('true', '1') THEN true WHEN lower(is_fraud) IN ('false', '0') THEN false END
+           AS is_fraud
+  FROM usage_rows
+), counts AS (
+  SELECT source_path, batch_date, count(*) AS records, (SELECT count(*) FROM (SELECT DISTINCT * FROM typed t2
+         WHERE t2.source_path = t.source_path AND t2.batch_date = t.batch_date)) AS uniq
+  FROM typed t GROUP BY source_path, batch_date
+), names AS ({PROCESSED_FILE_NAME_SQL}),
+paths AS (SELECT source_path, batch_date, count(*) AS landings FROM landed_files GROUP BY ALL)
+SELECT p.source_path, p.batch_date, {LEDGER_NAME_SQL.replace('source_path', 'p.source_path').replace('batch_date', 'p.batch_date')} AS file_name,
+       n.processed_file, p.landings, coalesce(c.records, 0) AS records_count, coalesce(c.uniq, 0) AS processed_rows
+FROM paths p LEFT JOIN counts c USING (source_path, batch_date) LEFT JOIN names n USING (source_path, batch_date)
+"""
+
+NORMALIZE_COLUMN_NAMES_SQL = """
+WITH last AS (
+  SELECT source_path, arg_max(header_line, (landed_at, file_id)) AS header_line FROM landed_files GROUP BY ALL
+), cells AS (
+  SELECT source_path, CAST(generate_subscripts(string_split(header_line, ','), 1) AS INTEGER) AS position,
+         unnest(string_split(header_line, ',')) AS raw_name
+  FROM last
+)
+SELECT source_path, position, raw_name,
+       CASE raw_name
+         WHEN 'Phone Number' THEN 'phone_number' WHEN 'Account Length' THEN 'account_length'
+         WHEN 'VMail Message' THEN 'vmail_message' WHEN 'Day Mins' THEN 'day_mins'
+         WHEN 'Day Calls' THEN 'day_calls' WHEN 'Day Charge' THEN 'day_charge'
+         WHEN 'Eve Mins' THEN 'eve_mins' WHEN 'Eve Calls' THEN 'eve_calls' WHEN 'Eve Charge' THEN 'eve_charge'
+         WHEN 'Night Mins' THEN 'night_mins' WHEN 'Night Calls' THEN 'night_calls'
+         WHEN 'Night Charge' THEN 'night_charge' WHEN 'Intl Mins' THEN 'intl_mins'
+         WHEN 'Intl Calls' THEN 'intl_calls' WHEN 'Intl Charge' THEN 'intl_charge'
+         WHEN 'CustServ Calls' THEN 'custserv_calls' WHEN 'isFraud' THEN 'is_fraud'
+         ELSE raw_name END AS column_name
+FROM cells
+"""

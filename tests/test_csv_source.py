@@ -24,12 +24,12 @@ ROW = {
 
 def _write(folder: str, name: str, header: list[str], rows: list[dict], bom=False, crlf=False, header_only=False):
     end = "\r\n" if crlf else "\n"
-    lines = [("﻿" if bom else "") + ",".join(header)]
+    lines = [("\ufeff" if bom else "") + ",".join(header)]
     if not header_only:
         lines += [",".join(r.get(h.strip(), "") for h in header) for r in rows]
     with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
         f.write(end.join(lines) + end)
-    return ",".join(header) if not bom else "﻿" + ",".join(header)
+    return ",".join(header) if not bom else "\ufeff" + ",".join(header)
 
 
 @pytest.fixture(scope="module")
