@@ -60,8 +60,8 @@ def _decoded_path(col: Column) -> Column:
 
 
 def _path_key(col: Column) -> Column:
-    # The listing and the scan may spell a URI's authority differently (file:/x, file:///x).
-    return F.regexp_replace(col, r"^([A-Za-z][A-Za-z0-9+.-]*:)//", "$1")
+    # A listed URI with an empty authority (file:///x) is spelled file:/x by the scan's metadata.
+    return F.regexp_replace(col, r"^([A-Za-z][A-Za-z0-9+.-]*:)///", "$1/")
 
 
 def _relative_source_path(path: Column, landing_root: str) -> Column:
@@ -87,14 +87,22 @@ def _list_csv(spark: SparkSession, folders: list[str]) -> list[str]:
     return files
 
 
-def _typed_cell(raw: Column, name: str, dtype: T.DataType, where: Column) -> Column:
-    if isinstance(dtype, T.StringType):
-        return raw
+def _is_numeric(dtype: T.DataType) -> bool:
+    return isinstance(dtype, T.IntegerType | T.LongType | T.DoubleType)
+
+
+def _converted(text: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.BooleanType):
-        return parse_label(raw)
-    typed = raw.try_cast(dtype)
-    message = F.concat(F.lit(f"text in numeric column {name}: '"), raw, F.lit("' in "), where)
-    return F.when(raw.isNotNull() & typed.isNull(), F.raise_error(message)).otherwise(typed)
+        return parse_label(text)
+    if _is_numeric(dtype):
+        return text.try_cast(dtype)
+    return text
+
+
+def _checked(text: Column, value: Column, name: str, where: Column) -> Column:
+    """Fail on a numeric cell whose text is not a number."""
+    message = F.concat(F.lit(f"text in numeric column {name}: '"), text, F.lit("' in "), where)
+    return F.when(text.isNotNull() & value.isNull(), F.raise_error(message)).otherwise(value)
 
 
 def list_raw_files(spark: SparkSession, landing_root: str, batch_dates: list[str]) -> list[str]:
@@ -157,7 +165,7 @@ def read_raw_files(
         .csv([unquote(p) for p in listed])
         .select(
             F.array(*[F.col(f"_c{i}") for i in range(width)]).alias("_cells"),
-            _path_key(F.col("_metadata.file_path")).alias("_path"),
+            F.col("_metadata.file_path").alias("_path"),
         )
     )
     listing = file_listing(spark, listed, landing_root).withColumn("_path", _path_key(F.col("path"))).drop("path")
@@ -177,22 +185,38 @@ def read_raw_files(
         "source_path",
         "batch_date",
         "_raw_names",
+        F.col("_raw_names")[0].alias("_first_raw"),
+        F.col("_names")[0].alias("_first_clean"),
         *[(F.array_position("_names", NAME_TO_HEADER[n]) - 1).cast("int").alias(f"_at_{n}") for n in DATA_TYPES],
     )
     if len(listed) <= HEADER_BROADCAST_FILES:
         per_file = F.broadcast(per_file)
 
     data = cells.join(per_file, "_path", "left")
-    data = data.where(~_is_header_row(F.col("_cells"), F.col("_raw_names"), width, detected=headers is None))
+    data = data.where(~_is_header_row(F.col("_cells"), width, detected=headers is None))
     found = F.when(
         F.col("_raw_names").isNull(), F.raise_error(F.concat(F.lit("no header known for "), F.col("_path")))
     ).otherwise(F.col("source_path"))
-    out = [found.alias("source_path"), F.col("batch_date")]
-    for name, dtype in DATA_TYPES.items():
-        at = F.col(f"_at_{name}")
-        raw = F.when(at >= 0, F.get(F.col("_cells"), at))
-        out.append(_typed_cell(raw, name, dtype, F.col("_path")).alias(name))
-    rows = data.select(*out)
+    # Three projections, so each cell is extracted once and cast once: Spark does not share
+    # repeated subexpressions across the branches of a conditional.
+    texts = data.select(
+        found.alias("source_path"),
+        "batch_date",
+        "_path",
+        *[F.when(F.col(f"_at_{n}") >= 0, F.get(F.col("_cells"), F.col(f"_at_{n}"))).alias(n) for n in DATA_TYPES],
+    )
+    cast = texts.select(
+        "source_path",
+        "batch_date",
+        "_path",
+        *[F.col(n).alias(f"_text_{n}") for n, t in DATA_TYPES.items() if _is_numeric(t)],
+        *[_converted(F.col(n), t).alias(n) for n, t in DATA_TYPES.items()],
+    )
+    rows = cast.select(
+        "source_path",
+        "batch_date",
+        *[_checked(F.col(f"_text_{n}"), F.col(n), n, F.col("_path")).alias(n) if _is_numeric(t) else F.col(n) for n, t in DATA_TYPES.items()],
+    )
     return RawBatch(rows=rows, files=listing.drop("_path"), file_count=len(listed))
 
 
@@ -201,16 +225,17 @@ def _known_names_in(cells: Column) -> Column:
     return F.size(F.array_intersect(cells, known))
 
 
-def _is_header_row(cells: Column, raw_names: Column, width: int, detected: bool) -> Column:
-    """The row is its file's header line.  A header holds the declared names while a data row
-    holds numbers (at most its two text fields could match), so a cheap name count screens rows
-    before the exact comparison with the recorded header."""
+def _is_header_row(cells: Column, width: int, detected: bool) -> Column:
+    """The row is its file's header line.  With a recorded header, a data row's first cell can
+    only equal the header's first name if the row is the header, so one string comparison per row
+    screens the rows before the full comparison.  Without one, a header is the row holding the
+    declared names (a data row holds numbers, so at most its two text fields could match)."""
     if detected:
         return _known_names_in(cells) >= HEADER_MIN_NAMES
-    padded = F.concat(raw_names, F.array_repeat(F.lit(None).cast("string"), F.lit(width) - F.size(raw_names)))
-    return (_known_names_in(cells) >= HEADER_MIN_NAMES) & (
-        F.transform(cells, _clean_name) == F.transform(padded, _clean_name)
-    )
+    first = F.get(cells, 0)
+    screen = F.coalesce((first == F.col("_first_raw")) | (first == F.col("_first_clean")), F.lit(False))
+    padded = F.concat(F.col("_raw_names"), F.array_repeat(F.lit(None).cast("string"), F.lit(width) - F.size("_raw_names")))
+    return screen & (F.transform(cells, _clean_name) == F.transform(padded, _clean_name))
 
 
 def _detected_headers(cells: DataFrame, width: int) -> DataFrame:
