@@ -16,8 +16,9 @@ from callsift.schemas import FILE_COLUMNS
 
 
 def file_counts(multiplicity: DataFrame) -> DataFrame:
-    """Per file: all rows, distinct rows, and distinct values occurring more than once."""
-    return multiplicity.groupBy(*FILE_COLUMNS).agg(
+    """Per file (source path): all rows, distinct rows, and distinct values occurring more than
+    once.  A file is its path; every row read from it counts, whatever date the row carries."""
+    return multiplicity.groupBy("source_path").agg(
         F.sum("count").alias("records"),
         F.count(F.lit(1)).alias("distinct_rows"),
         F.count_if(F.col("count") > 1).alias("repeated_values"),
@@ -31,7 +32,7 @@ def ingest_audit(multiplicity: DataFrame, files: DataFrame) -> DataFrame:
     :func:`callsift.operators.dedup.row_multiplicity` of their rows."""
     listed = files.where(is_csv_name("source_path")).select(*FILE_COLUMNS).distinct()
     counts = file_counts(multiplicity)
-    joined = listed.join(counts, FILE_COLUMNS, "left")
+    joined = listed.join(counts, "source_path", "left")
     records = F.coalesce(F.col("records"), F.lit(0)).cast("int")
     duplicates = F.coalesce(F.col("repeated_values"), F.lit(0)).cast("int")
     return joined.select(
@@ -55,7 +56,7 @@ def load_audit(scored: DataFrame, file_column: str = "processed_file") -> DataFr
 def file_duplicate_rates(multiplicity: DataFrame, files: DataFrame) -> DataFrame:
     """Per listed file: rows, distinct rows, surplus copies and their share of the rows."""
     listed = files.select(*FILE_COLUMNS).distinct()
-    joined = listed.join(file_counts(multiplicity), FILE_COLUMNS, "left")
+    joined = listed.join(file_counts(multiplicity), "source_path", "left")
     records = F.coalesce(F.col("records"), F.lit(0)).cast("bigint")
     distinct_rows = F.coalesce(F.col("distinct_rows"), F.lit(0)).cast("bigint")
     return joined.select(

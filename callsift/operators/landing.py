@@ -184,11 +184,11 @@ def manifest_reconciliation(lines: DataFrame, landed: DataFrame) -> DataFrame:
 def file_lineage(landed: DataFrame, multiplicity: DataFrame, processed_names: DataFrame) -> DataFrame:
     """Each landed path with its ledger name, processed name, landings and row counts."""
     paths = landed.groupBy("source_path", "batch_date").agg(F.count(F.lit(1)).alias("landings"))
-    counts = multiplicity.groupBy(*FILE_COLUMNS).agg(
+    counts = multiplicity.groupBy("source_path").agg(
         F.sum("count").alias("records_count"), F.count(F.lit(1)).alias("processed_rows")
     )
     return (
-        paths.join(counts, FILE_COLUMNS, "left")
+        paths.join(counts, "source_path", "left")
         .join(processed_names.select(*FILE_COLUMNS, "processed_file"), FILE_COLUMNS, "left")
         .select(
             "source_path",

@@ -43,12 +43,12 @@ def ingest_audit(spark: SparkSession, root: str) -> DataFrame:
 INGEST_AUDIT_SQL = f"""
 WITH typed AS ({TYPED_CSV_USAGE_SQL}),
 per_file AS (
-  SELECT source_path, batch_date, sum(c) AS records, count(*) FILTER (WHERE c > 1) AS dups
-  FROM (SELECT source_path, batch_date, count(*) AS c FROM typed
+  SELECT source_path, sum(c) AS records, count(*) FILTER (WHERE c > 1) AS dups
+  FROM (SELECT source_path, count(*) AS c FROM typed
         GROUP BY source_path, batch_date, phone_number, account_length, vmail_message, day_mins, day_calls,
                  day_charge, eve_mins, eve_calls, eve_charge, night_mins, night_calls, night_charge,
                  intl_mins, intl_calls, intl_charge, custserv_calls, is_fraud)
-  GROUP BY source_path, batch_date
+  GROUP BY source_path
 ),
 files AS (SELECT DISTINCT source_path, batch_date FROM landed_files WHERE source_path LIKE '%.csv')
 SELECT {LEDGER_NAME_SQL} AS file_name,
@@ -56,7 +56,7 @@ SELECT {LEDGER_NAME_SQL} AS file_name,
        CAST(coalesce(dups, 0) AS INTEGER) AS duplicates_count,
        CAST(coalesce(records, 0) - coalesce(dups, 0) AS INTEGER) AS final_count,
        batch_date AS processed_date
-FROM files LEFT JOIN per_file USING (source_path, batch_date)
+FROM files LEFT JOIN per_file USING (source_path)
 """
 
 
@@ -78,16 +78,16 @@ def file_duplicate_rates(spark: SparkSession, root: str) -> DataFrame:
 
 FILE_DUPLICATE_RATES_SQL = """
 WITH per_file AS (
-  SELECT source_path, batch_date, count(*) AS records, count(DISTINCT (
-           phone_number, account_length, vmail_message, day_mins, day_calls, day_charge, eve_mins, eve_calls,
-           eve_charge, night_mins, night_calls, night_charge, intl_mins, intl_calls, intl_charge,
+  SELECT source_path, count(*) AS records, count(DISTINCT (
+           batch_date, phone_number, account_length, vmail_message, day_mins, day_calls, day_charge, eve_mins,
+           eve_calls, eve_charge, night_mins, night_calls, night_charge, intl_mins, intl_calls, intl_charge,
            custserv_calls, lower(is_fraud) IN ('true', '1'), lower(is_fraud) IN ('false', '0'))) AS uniq
-  FROM usage_rows GROUP BY source_path, batch_date
+  FROM usage_rows GROUP BY source_path
 ), files AS (SELECT DISTINCT source_path, batch_date FROM landed_files)
 SELECT source_path, batch_date, coalesce(records, 0) AS records_count, coalesce(uniq, 0) AS distinct_rows,
        coalesce(records, 0) - coalesce(uniq, 0) AS surplus_rows,
        CASE WHEN coalesce(records, 0) > 0 THEN (records - uniq) / records END AS surplus_share
-FROM files LEFT JOIN per_file USING (source_path, batch_date)
+FROM files LEFT JOIN per_file USING (source_path)
 """
 
 
@@ -277,14 +277,14 @@ WITH typed AS (
            AS is_fraud
   FROM usage_rows
 ), counts AS (
-  SELECT source_path, batch_date, count(*) AS records, (SELECT count(*) FROM (SELECT DISTINCT * FROM typed t2
-         WHERE t2.source_path = t.source_path AND t2.batch_date = t.batch_date)) AS uniq
-  FROM typed t GROUP BY source_path, batch_date
+  SELECT source_path, count(*) AS records, (SELECT count(*) FROM (SELECT DISTINCT * FROM typed t2
+         WHERE t2.source_path = t.source_path)) AS uniq
+  FROM typed t GROUP BY source_path
 ), names AS ({PROCESSED_FILE_NAME_SQL}),
 paths AS (SELECT source_path, batch_date, count(*) AS landings FROM landed_files GROUP BY ALL)
 SELECT p.source_path, p.batch_date, {LEDGER_NAME_SQL.replace('source_path', 'p.source_path').replace('batch_date', 'p.batch_date')} AS file_name,
        n.processed_file, p.landings, coalesce(c.records, 0) AS records_count, coalesce(c.uniq, 0) AS processed_rows
-FROM paths p LEFT JOIN counts c USING (source_path, batch_date) LEFT JOIN names n USING (source_path, batch_date)
+FROM paths p LEFT JOIN counts c USING (source_path) LEFT JOIN names n USING (source_path, batch_date)
 """
 
 NORMALIZE_COLUMN_NAMES_SQL = """
