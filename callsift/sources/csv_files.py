@@ -29,8 +29,9 @@ from callsift.schemas import (
 
 # Widest raw layout accepted; a header with more cells fails the scan.
 MAX_RAW_COLUMNS = 24
-# Largest number of files whose header table is broadcast to the row scan.
-HEADER_BROADCAST_FILES = 200_000
+# Largest number of files whose header table (a few hundred bytes per file) is broadcast to the
+# row scan; beyond it the table is joined by a shuffle, where adaptive execution splits a hot file.
+HEADER_BROADCAST_FILES = 50_000
 # A row with at least this many known header names is a header row (data rows hold numbers).
 HEADER_MIN_NAMES = 3
 
