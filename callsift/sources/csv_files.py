@@ -35,17 +35,10 @@ HEADER_BROADCAST_FILES = 50_000
 # A row with at least this many known header names is a header row (data rows hold numbers).
 HEADER_MIN_NAMES = 3
 
-WRITE_TEXT_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-
-
 class NoInputFiles(Exception):
     """A batch was asked to read a folder or list that holds no input file."""
 
 
-class MalformedInput(Exception):
-    """An input file does not parse under the declared layout."""
-
-
 @dataclass
 class RawBatch:
     """Rows of a raw scan and the files listed for it (header-only files included)."""
