@@ -97,9 +97,11 @@ def with_load_date(scored: DataFrame, file_column: str = "processed_file") -> Da
     return scored.withColumn(LOAD_DATE, date_from_file_name(file_column))
 
 
-def batch_violations(scored: DataFrame) -> DataFrame:
+def batch_violations(scored: DataFrame, with_rows: bool = False) -> DataFrame:
     """Per load date, the rows breaking a fact-table constraint (long phone, unknown risk)."""
+    extra = [F.count(F.lit(1)).alias("rows")] if with_rows else []
     return scored.groupBy(LOAD_DATE).agg(
+        *extra,
         F.count_if(F.coalesce(constraints.phone_too_long(), F.lit(False))).alias("phone_length"),
         F.count_if(F.coalesce(constraints.risk_out_of_domain(), F.lit(False))).alias("risk_domain"),
         F.count_if(F.coalesce(constraints.risk_too_long(), F.lit(False))).alias("risk_length"),
@@ -280,6 +282,29 @@ UNION ALL SELECT 'audit_processedfiles_log', 'records_count_null', r FROM p
 """
 
 
+def load_batch_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Per load (processed-file date): rows and constraint violations, and whether the batch
+    would load, so a refused batch can be found and fixed before the load runs."""
+    dated = with_load_date(tables.scored_rows(spark, root))
+    report = batch_violations(dated, with_rows=True)
+    bad = F.col("phone_length") + F.col("risk_domain") + F.col("risk_length")
+    return report.select(LOAD_DATE, "rows", "phone_length", "risk_domain", "risk_length", (bad == 0).alias("loadable"))
+
+
+LOAD_BATCH_VIOLATIONS_SQL = """
+SELECT load_date, count(*) AS rows,
+       count(*) FILTER (WHERE length(phone_number) > 50) AS phone_length,
+       count(*) FILTER (WHERE risk_level IS NOT NULL AND risk_level NOT IN ('Low', 'Medium', 'High')) AS risk_domain,
+       count(*) FILTER (WHERE length(risk_level) > 20) AS risk_length,
+       count(*) FILTER (WHERE length(phone_number) > 50
+                          OR (risk_level IS NOT NULL AND risk_level NOT IN ('Low', 'Medium', 'High'))
+                          OR length(risk_level) > 20) = 0 AS loadable
+FROM (SELECT *, CAST(strptime(regexp_extract(processed_file, '(\\d{4}-\\d{2}-\\d{2})\\.csv$', 1), '%Y-%m-%d') AS DATE)
+                  AS load_date FROM scored_rows)
+GROUP BY load_date
+"""
+
+
 def surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
     scored = with_load_date(tables.scored_rows(spark, root))
     return keys.surrogate_keys(scored, LOAD_DATE, KEY).select("processed_file", "phone_number", KEY)

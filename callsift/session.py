@@ -55,7 +55,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize `df` as a reliable checkpoint under the shared folder.
 
-    Unlike a local checkpoint, the data survives the loss of an executor."""
+    Unlike a local checkpoint, the data survives the loss of an executor.  The frame is persisted
+    while it is written so the checkpoint does not compute it a second time."""
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    staged = df.persist()
+    try:
+        return staged.checkpoint(eager=True)
+    finally:
+        staged.unpersist()
 
