@@ -58,3 +58,17 @@ def run_daily(
     stored = daily.read_processed(spark, layout, days)
     load = loading.load_batches(spark, stored, warehouse, audit_root=f"{layout.root}/load_audit")
     return DailyRun(processed=stored, failed_manifests=sorted(problems.items()), load=load)
+
+
+def run_daily_from_manifest_files(
+    spark: SparkSession,
+    landing_root: str,
+    manifest_paths: list[str] | str,
+    landed: DataFrame,
+    layout: daily.OutputLayout,
+    warehouse: loading.Warehouse,
+) -> DailyRun:
+    """The daily run starting from manifest text files rather than a staged manifest table."""
+    from callsift.sources.manifests import read_manifests
+
+    return run_daily(spark, landing_root, read_manifests(spark, manifest_paths), landed, layout, warehouse)
