@@ -103,12 +103,15 @@ def process_batch(
     numbering_offsets: DataFrame | None = None,
     steps: tuple[str, ...] = ("processed", "rejections", "audit", "ledger"),
     names: DataFrame | None = None,
+    replace_dates: list[str] | None = None,
 ) -> BatchRun:
     """Run the daily job over typed raw rows and the listing of their files.
 
     `steps` lets a caller run a prefix of the job (the outputs are written in this order, the
     ledger last).  `names` may give the processed-file names when only some files of a date are
-    processed.  Returns the processed rows and the audit as computed."""
+    processed.  With `replace_dates` (a full run of those dates), each date's processed and
+    rejection folders are replaced whole; otherwise only the written files' outputs are.
+    Returns the processed rows and the audit as computed."""
     multiplicity = row_multiplicity(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if names is None:
@@ -116,10 +119,10 @@ def process_batch(
         processed = score_unique_rows(multiplicity, rules).join(names, FILE_COLUMNS, "inner")
         run_audit = audit.ingest_audit(multiplicity, files)
         if "processed" in steps:
-            sinks.write_processed(processed, layout.processed)
+            sinks.write_processed(processed, layout.processed, replace_dates)
         if "rejections" in steps:
             rejected = duplicate_groups(multiplicity).join(names, FILE_COLUMNS, "inner")
-            sinks.write_rejections(rejected, layout.rejections)
+            sinks.write_rejections(rejected, layout.rejections, replace_dates)
         if "audit" in steps:
             sinks.write_audit_report(run_audit, layout.audit)
         added = 0
@@ -155,11 +158,29 @@ def process_landing(
     rules: RiskRules | None = None,
     steps: tuple[str, ...] = ("processed", "rejections", "audit", "ledger"),
     headers: DataFrame | None = None,
+    hold_back_invalid: bool = False,
 ) -> BatchRun:
     """Process the given dates of a landing folder (`<landing_root>/<date>/*.csv`) in one job.
-    `headers` may give each file's recorded header line (see `read_raw_files`)."""
-    batch = sources.scan_raw_files(spark, landing_root, batch_dates, headers=headers)
-    return process_batch(spark, batch.rows, batch.files, layout, rules, steps=steps)
+
+    `headers` may give each file's recorded header line (see `read_raw_files`).  With
+    `hold_back_invalid`, files whose header misses or adds columns or reorders them are not read
+    (a byte-order mark or trailing carriage return is fine).  Each date's outputs are replaced
+    as a whole."""
+    listed = sources.list_raw_files(spark, landing_root, batch_dates)
+    if hold_back_invalid:
+        listed = _valid_only(spark, listed, landing_root, headers)
+    batch = sources.read_raw_files(spark, listed, landing_root, headers=headers)
+    return process_batch(spark, batch.rows, batch.files, layout, rules, steps=steps, replace_dates=list(batch_dates))
+
+
+def _valid_only(spark: SparkSession, listed: list[str], landing_root: str, headers: DataFrame | None) -> list[str]:
+    """The listed files whose recorded header passes validation (file list is driver metadata)."""
+    if headers is None:
+        raise ValueError("holding back invalid files needs the recorded header lines")
+    issues = headers.select("source_path", landing.header_issues(F.col("header_line")).alias("issues"))
+    valid = issues.where(F.forall("issues", lambda x: x.isin("bom", "cr"))).select("source_path")
+    listing = sources.file_listing(spark, listed, landing_root)
+    return [r["path"] for r in listing.join(valid, "source_path", "left_semi").select("path").collect()]
 
 
 def process_pending(

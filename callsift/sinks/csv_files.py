@@ -4,13 +4,16 @@ Outputs are laid out as `<root>/batch_date=<day>/processed_file=<name>/part-*.cs
 file's rows sit in their own output inside the folder of their batch date.  Before writing, rows
 are redistributed with a REBALANCE hint on (date, file): adaptive execution then coalesces small
 files' rows into one task and splits a very large file across several, so no single writer holds
-a hot file and small files do not fan out into many parts.  Writes use dynamic partition
-overwrite: a rerun replaces exactly the outputs it writes and leaves every other file alone.
+a hot file and small files do not fan out into many parts.  A full run of some dates replaces
+those dates' folders as a whole; a partial run (pending files, corrected files) uses dynamic
+partition overwrite, replacing exactly the outputs it writes and leaving every other file alone.
 Nothing is staged on the driver.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,17 +35,46 @@ def _write(df: DataFrame, path: str, partition_by: list[str]) -> None:
     writer.csv(path)
 
 
-def write_processed(processed: DataFrame, root: str) -> None:
-    """Processed rows (with `processed_file`) as header CSV, one output per source file."""
+def _replace_dates(df: DataFrame, root: str, dates: list[str]) -> None:
+    """Replace each date's folder as a whole (static overwrite), one output per file inside.
+
+    The per-date writes are independent Spark jobs submitted together, so they run side by side
+    over the same (persisted) input."""
+
+    def write_one(day: str) -> None:
+        part = df.where(F.col("batch_date") == F.lit(day).cast("date")).drop("batch_date")
+        (
+            part.hint("rebalance", "processed_file")
+            .write.mode("overwrite")
+            .options(**{**CSV_WRITE_OPTIONS, "partitionOverwriteMode": "static"})
+            .partitionBy("processed_file")
+            .csv(f"{root}/batch_date={day}")
+        )
+
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(dates)))) as pool:
+        list(pool.map(write_one, dates))
+
+
+def write_processed(processed: DataFrame, root: str, replace_dates: list[str] | None = None) -> None:
+    """Processed rows (with `processed_file`) as header CSV, one output per source file.
+
+    With `replace_dates`, each of those dates' folders is replaced as a whole, so a file that no
+    longer lands loses its old output; otherwise only the written files' outputs are replaced."""
     cols = [c for c in PROCESSED_COLUMNS if c != "batch_date"] + PARTITION_COLUMNS
-    _write(processed.select(*cols), root, PARTITION_COLUMNS)
+    if replace_dates is None:
+        _write(processed.select(*cols), root, PARTITION_COLUMNS)
+    else:
+        _replace_dates(processed.select(*cols), root, replace_dates)
 
 
-def write_rejections(rejected: DataFrame, root: str) -> None:
+def write_rejections(rejected: DataFrame, root: str, replace_dates: list[str] | None = None) -> None:
     """Repeated rows with their multiplicity, under the raw header names, one output per file."""
     renamed = [F.col(c).alias(NAME_TO_HEADER[c]) for c in NAME_TO_HEADER]
     cols = [F.col("source_path"), *renamed, F.col("count"), *[F.col(c) for c in PARTITION_COLUMNS]]
-    _write(rejected.select(*cols), root, PARTITION_COLUMNS)
+    if replace_dates is None:
+        _write(rejected.select(*cols), root, PARTITION_COLUMNS)
+    else:
+        _replace_dates(rejected.select(*cols), root, replace_dates)
 
 
 def write_audit_report(audit: DataFrame, root: str) -> None:

@@ -103,3 +103,27 @@ def test_corrected_file_replaces_only_its_rows(spark):
     }
     ledger = {r["file_name"]: r["records_count"] for r in daily.read_ledger(spark, layout.ingest_ledger).collect()}
     assert ledger["b_2024-03-01.csv"] == 4
+
+
+def test_rerun_drops_outputs_of_files_gone_from_the_date(spark):
+    landing = _landing(FILES)
+    layout = daily.OutputLayout(root=os.path.join(os.path.dirname(landing), "out"))
+    daily.process_landing(spark, landing, ["2024-03-01"], layout)
+    os.remove(os.path.join(landing, "2024-03-01", "b.csv"))
+    daily.process_landing(spark, landing, ["2024-03-01"], layout)
+    assert _stored(spark, layout) == {("CDR_Processed_1_2024-03-01.csv", "555-1")}
+
+
+def test_invalid_headers_are_held_back(spark):
+    landing = _landing(FILES)
+    with open(os.path.join(landing, "2024-03-01", "x.csv"), "w", encoding="utf-8") as f:
+        f.write("\n".join([",".join(RAW_HEADERS[:-1]), ",".join(ROW[:-1])]) + "\n")
+    headers = spark.createDataFrame(
+        [(f"landing/2024-03-01/{n}", ",".join(RAW_HEADERS)) for n in ("a.csv", "b.csv", "h.csv")]
+        + [("landing/2024-03-01/x.csv", ",".join(RAW_HEADERS[:-1]))],
+        "source_path string, header_line string",
+    )
+    layout = daily.OutputLayout(root=os.path.join(os.path.dirname(landing), "out"))
+    daily.process_landing(spark, landing, ["2024-03-01"], layout, headers=headers, hold_back_invalid=True)
+    assert {p.split("_")[2] for p, _ in _stored(spark, layout)} == {"1", "2"}
+    assert all(r["source_path"][-5:] != "x.csv" for r in daily.read_processed(spark, layout).collect())
