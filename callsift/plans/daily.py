@@ -113,9 +113,10 @@ def process_batch(
     rejection folders are replaced whole; otherwise only the written files' outputs are.
     Returns the processed rows and the audit as computed."""
     multiplicity = row_multiplicity(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    # One row per file, joined into every per-date write: computed once, not once per write.
+    names = names if names is not None else landing.processed_file_names(multiplicity.select(*FILE_COLUMNS).distinct(), numbering_offsets)
+    names = names.persist()
     try:
-        if names is None:
-            names = landing.processed_file_names(multiplicity.select(*FILE_COLUMNS).distinct(), numbering_offsets)
         processed = score_unique_rows(multiplicity, rules).join(names, FILE_COLUMNS, "inner")
         run_audit = audit.ingest_audit(multiplicity, files)
         if "processed" in steps:
@@ -133,6 +134,7 @@ def process_batch(
             added = merge_ledger(spark, staged, layout.ingest_ledger)
         return BatchRun(processed=processed, audit=run_audit, new_ledger_rows=added)
     finally:
+        names.unpersist()
         multiplicity.unpersist()
 
 

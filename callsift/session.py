@@ -14,7 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "callsift") -> SparkSession:
-    """A local session with AQE on, the UI off and UTC time."""
+    """A local session with AQE on, the UI off and UTC time.
+
+    Whole-stage code generation gives up on a fused method above 8000 bytes of bytecode, which is
+    the largest method the HotSpot JIT compiles; larger ones would run interpreted.  The wide
+    per-cell projections of the raw scan and the full-row aggregates exceed it, and fall back to
+    compiled per-operator code instead, which is about twice as fast for them."""
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -23,6 +28,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "calls
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.codegen.hugeMethodLimit", "8000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")

@@ -228,8 +228,14 @@ def _is_header_row(cells: Column, width: int, detected: bool) -> Column:
         return _known_names_in(cells) >= HEADER_MIN_NAMES
     first = F.get(cells, 0)
     screen = F.coalesce((first == F.col("_first_raw")) | (first == F.col("_first_clean")), F.lit(False))
-    padded = F.concat(F.col("_raw_names"), F.array_repeat(F.lit(None).cast("string"), F.lit(width) - F.size("_raw_names")))
-    return screen & (F.transform(cells, _clean_name) == F.transform(padded, _clean_name))
+    fits = F.size("_raw_names") <= width
+    return screen & fits & (_cleaned_cells(cells, width) == _cleaned_cells(F.col("_raw_names"), width))
+
+
+def _cleaned_cells(cells: Column, width: int) -> Column:
+    """The first `width` cells, cleaned, padded with NULLs.  Built cell by cell rather than with
+    a lambda, so the row filter stays inside whole-stage code generation."""
+    return F.array(*[_clean_name(F.get(cells, i)) for i in range(width)])
 
 
 def _detected_headers(cells: DataFrame, width: int) -> DataFrame:

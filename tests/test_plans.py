@@ -48,3 +48,17 @@ def test_windows_run_over_phone_days(spark, sf001):
     plan = _plan(usage.usage_change_vs_history(spark, sf001))
     window = plan.index("Window ")
     assert "HashAggregate" in plan[window:]
+
+
+def test_header_screen_of_raw_scan_has_no_lambda(spark):
+    """The row filter that drops each file's header line is built without lambda functions, which
+    have no generated code and would take the row pipeline out of code generation."""
+    root = tempfile.mkdtemp(prefix="run-plan-")
+    os.makedirs(os.path.join(root, "landing", "2024-03-01"))
+    with open(os.path.join(root, "landing", "2024-03-01", "f.csv"), "w", encoding="utf-8") as f:
+        f.write(",".join(RAW_HEADERS) + "\n")
+    catalog = spark.createDataFrame([("landing/2024-03-01/f.csv", ",".join(RAW_HEADERS))], "source_path string, header_line string")
+    rows = scan_raw_files(spark, os.path.join(root, "landing"), ["2024-03-01"], headers=catalog).rows
+    filters = [line for line in _plan(rows).splitlines() if "Filter" in line and "_cells" in line]
+    assert filters and not any("lambda" in line for line in filters)
+    assert rows.count() == 0
