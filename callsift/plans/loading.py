@@ -157,12 +157,11 @@ def load_batches(
     create_target_tables(spark, warehouse)
     dated = with_load_date(scored)
     report = batch_violations(dated)
-    failed = []
-    if enforce:
-        bad = report.where((F.col("phone_length") + F.col("risk_domain") + F.col("risk_length")) > 0)
-        failed = [r[0] for r in bad.select(LOAD_DATE).collect()]
-    good = dated.where(~F.col(LOAD_DATE).isin(*failed)) if failed else dated
-    dates = [r[0] for r in good.select(LOAD_DATE).distinct().collect()]
+    # One row per load date: the refused dates and the loaded ones come from one pass.
+    per_date = report.collect()
+    failed = [r[LOAD_DATE] for r in per_date if enforce and r["phone_length"] + r["risk_domain"] + r["risk_length"] > 0]
+    good = dated.where(~F.col(LOAD_DATE).isin(*failed) | F.col(LOAD_DATE).isNull()) if failed else dated
+    dates = [r[LOAD_DATE] for r in per_date if r[LOAD_DATE] not in failed]
     start = next_key(spark, warehouse, dates)
     keyed = keys.surrogate_keys(good, LOAD_DATE, KEY, start=start)
     write_facts(keyed, warehouse)
