@@ -2,9 +2,10 @@
 
 Distinct subscribers use HyperLogLog++ (`approx_count_distinct`) and charge quantiles the
 Greenwald-Khanna summary behind `percentile_approx`; both merge partial sketches map-side, so
-neither shuffles the rows.  The review sample is a hash of each row's full key against the seed,
-so it keeps every row independently with the requested probability and draws the same rows
-whatever the partitioning.
+neither shuffles the rows.  Heavy subscribers come from mergeable per-partition summaries and an
+exact count of the few candidates they leave.  The review sample is a hash of each row's full key
+against the seed, so it keeps every row independently with the requested probability and draws
+the same rows whatever the partitioning.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsift.operators.dedup import ROW_KEY
+from callsift.operators.heavy_hitters import heavy_hitters
 from callsift.plans.usage import processed_usage
 from callsift.sources.tables import read_table
 
@@ -38,15 +40,12 @@ def approx_charge_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def heavy_phones(rows: DataFrame, share: float = 0.01) -> DataFrame:
-    """Phones holding at least `share` of all rows, with their row counts.
+    """Phones holding at least `share` of all rows (repeats counted), with their exact row counts.
 
-    Counting per phone aggregates partially in every task before the shuffle, so a phone holding
-    a large share of the rows sends one partial count per task, never its rows."""
-    counted = rows.where(F.col("phone_number").isNotNull()).groupBy("phone_number").agg(
-        F.count(F.lit(1)).alias("rows_estimate")
-    )
-    total = rows.count()
-    return counted.where(F.col("rows_estimate") >= F.lit(share * total))
+    Candidates come from per-partition heavy-hitter summaries, so neither the rows nor one count
+    per distinct phone are shuffled; a phone holding a third of all rows costs no more than any
+    other candidate."""
+    return heavy_hitters(rows, "phone_number", share, count_name="rows_estimate")
 
 
 def approx_heavy_subscribers(spark: SparkSession, root: str) -> DataFrame:
