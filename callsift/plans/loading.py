@@ -165,7 +165,8 @@ def load_batches(
     start = next_key(spark, warehouse, dates)
     keyed = keys.surrogate_keys(good, LOAD_DATE, KEY, start=start)
     write_facts(keyed, warehouse)
-    load_audit = audit.load_audit(good)
+    # Counted from the checkpointed rows, so the processed files are not read a second time.
+    load_audit = audit.load_audit(keyed)
     if audit_root:
         sinks.write_load_audit_report(load_audit, audit_root)
         paths = [f"{audit_root}/report_date={d.isoformat()}" for d in dates if d is not None]
