@@ -129,6 +129,26 @@ def repeated_landings(landed: DataFrame) -> DataFrame:
     )
 
 
+def out_of_order_landings(landed: DataFrame) -> DataFrame:
+    """Files whose first landing came after a file of a later batch date had already landed.
+
+    A stream that takes files in landing order has moved on to a later date when such a file
+    arrives, so its date is processed in more than one piece.  Per file the first landing counts.
+    Per batch date, `later_date_landed_at` is the earliest first landing of any file of a later
+    date: a running minimum over the dates, one row per date, so the single window holds as many
+    rows as there are days.  `seconds_behind` is how long after that moment the file landed."""
+    first = landed.groupBy("source_path", "batch_date").agg(F.min("landed_at").alias("first_landed_at"))
+    per_date = first.groupBy("batch_date").agg(F.min("first_landed_at").alias("_date_first"))
+    later_dates = Window.orderBy(F.col("batch_date").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    moved_on = per_date.select("batch_date", F.min("_date_first").over(later_dates).alias("later_date_landed_at"))
+    behind = F.timestamp_diff("MICROSECOND", F.col("later_date_landed_at"), F.col("first_landed_at")) / F.lit(1_000_000.0)
+    return (
+        first.join(moved_on, "batch_date", "inner")
+        .where(F.col("later_date_landed_at") < F.col("first_landed_at"))
+        .select("source_path", "batch_date", "first_landed_at", "later_date_landed_at", behind.alias("seconds_behind"))
+    )
+
+
 def manifest_entry(line: Column | str) -> Column:
     """A manifest line without its trailing carriage returns and surrounding white space."""
     c = F.col(line) if isinstance(line, str) else line

@@ -147,6 +147,27 @@ WHERE CAST(first_landed_at AS DATE) > batch_date
 """
 
 
+def out_of_order_landings(spark: SparkSession, root: str) -> DataFrame:
+    return landing.out_of_order_landings(tables.landed_files(spark, root))
+
+
+OUT_OF_ORDER_LANDINGS_SQL = """
+WITH first AS (
+  SELECT source_path, batch_date, min(landed_at) AS first_landed_at FROM landed_files GROUP BY ALL
+), per_date AS (
+  SELECT batch_date, min(first_landed_at) AS date_first FROM first GROUP BY batch_date
+), moved_on AS (
+  SELECT d.batch_date,
+         (SELECT min(p.date_first) FROM per_date p WHERE p.batch_date > d.batch_date) AS later_date_landed_at
+  FROM per_date d
+)
+SELECT f.source_path, f.batch_date, f.first_landed_at, m.later_date_landed_at,
+       (epoch_us(f.first_landed_at) - epoch_us(m.later_date_landed_at)) / 1000000.0 AS seconds_behind
+FROM first f JOIN moved_on m ON f.batch_date = m.batch_date
+WHERE m.later_date_landed_at < f.first_landed_at
+"""
+
+
 def repeated_landings(spark: SparkSession, root: str) -> DataFrame:
     return landing.repeated_landings(tables.landed_files(spark, root))
 

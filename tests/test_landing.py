@@ -55,3 +55,25 @@ def test_manifest_entries(spark):
     assert got == {"u1": (1, 2, True), "u9": (4, 1, False)}
     rec = landing.manifest_reconciliation(lines, _landed(spark, rows)).collect()[0]
     assert (rec["entries"], rec["landed_entries"], rec["missing_entries"], rec["complete"]) == (2, 1, 1, False)
+
+
+def test_out_of_order_landings(spark):
+    t = datetime.datetime
+    d2, d3 = datetime.date(2024, 3, 2), datetime.date(2024, 3, 3)
+    rows = [
+        (1, "landing/2024-03-01/a.csv", D, t(2024, 3, 1, 8), 1, "h", "u1"),
+        # b lands twice; its first landing comes two hours after c, a file of the next date.
+        (2, "landing/2024-03-01/b.csv", D, t(2024, 3, 2, 9), 1, "h", "u2"),
+        (3, "landing/2024-03-01/b.csv", D, t(2024, 3, 3, 10), 1, "h", "u2"),
+        (4, "landing/2024-03-02/c.csv", d2, t(2024, 3, 2, 7), 1, "h", "u3"),
+        # d lands at the same moment as e of the next date: a tie is not out of order.
+        (5, "landing/2024-03-02/d.csv", d2, t(2024, 3, 3, 12), 1, "h", "u4"),
+        (6, "landing/2024-03-03/e.csv", d3, t(2024, 3, 3, 12), 1, "h", "u5"),
+        # f is measured against the earliest landing of all later dates, which is c.
+        (7, "landing/2024-03-01/f.csv", D, t(2024, 3, 4, 0), 1, "h", "u6"),
+    ]
+    got = {
+        r["source_path"].split("/")[-1]: (r["later_date_landed_at"], r["seconds_behind"])
+        for r in landing.out_of_order_landings(_landed(spark, rows)).collect()
+    }
+    assert got == {"b.csv": (t(2024, 3, 2, 7), 7200.0), "f.csv": (t(2024, 3, 2, 7), 41 * 3600.0)}
