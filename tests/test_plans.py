@@ -62,3 +62,12 @@ def test_header_screen_of_raw_scan_has_no_lambda(spark):
     filters = [line for line in _plan(rows).splitlines() if "Filter" in line and "_cells" in line]
     assert filters and not any("lambda" in line for line in filters)
     assert rows.count() == 0
+
+
+def test_heavy_subscribers_count_only_candidates_at_the_scan(spark, sf001):
+    from callsift.plans import estimates
+
+    plan = _plan(estimates.approx_heavy_subscribers(spark, sf001))
+    scan = next(line for line in plan.splitlines() if "FileScan parquet" in line or "Scan parquet" in line)
+    assert "phone_number" in scan and "PushedFilters: [IsNotNull(phone_number), " in scan
+    assert "day_mins" not in scan
