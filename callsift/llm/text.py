@@ -37,7 +37,7 @@ _LOWER_BYTE = _BYTE.copy()
 _LOWER_BYTE[65:91] = _BYTE[97:123]
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base modulo 2^64 and of its inverse, for at least n positions."""
     global _powers
     if len(_powers[0]) < n:
@@ -87,6 +87,13 @@ def slices(column: pa.Array | pa.ChunkedArray, max_bytes: int = SLICE_BYTES) ->
         at = to
 
 
+def byte_prefix(data: np.ndarray, lower: bool = False) -> np.ndarray:
+    """Running sums that give the hash of any byte span [a, b): (sum[b] - sum[a]) * inverse power[a]."""
+    prefix = np.zeros(len(data) + 1, _U)
+    np.cumsum((_LOWER_BYTE if lower else _BYTE)[data] * power_tables(len(data) + 1)[0][: len(data)], out=prefix[1:])
+    return prefix
+
+
 @dataclass
 class Words:
     """The words of a slice: byte spans, 64-bit hashes, and `bounds`, where each row's words begin."""
@@ -103,14 +110,14 @@ class Words:
 
     def part_hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Hashes of byte spans [start, end), equal for equal (lower-cased) bytes."""
-        inverse = _power_tables(len(self.prefix))[1]
+        inverse = power_tables(len(self.prefix))[1]
         return mix((self.prefix[end] - self.prefix[start]) * inverse[start])
 
 
 def words(piece: Slice, lower: bool = True) -> Words:
     """Find and hash the words of every row of a slice; words never cross rows."""
     n = len(piece.data)
-    powers, inverse = _power_tables(n + 1)
+    inverse = power_tables(n + 1)[1]
     inside = ~_SPACE[piece.data]
     edge = np.zeros(n + 1, bool)
     edge[piece.offsets] = True
@@ -120,8 +127,7 @@ def words(piece: Slice, lower: bool = True) -> Words:
     after[:n] = inside
     start = np.flatnonzero(after & (edge | ~before))
     end = np.flatnonzero(before & (edge | ~after))
-    prefix = np.zeros(n + 1, _U)
-    np.cumsum((_LOWER_BYTE if lower else _BYTE)[piece.data] * powers[:n], out=prefix[1:])
+    prefix = byte_prefix(piece.data, lower)
     hashes = mix((prefix[end] - prefix[start]) * inverse[start])
     return Words(start, end, hashes, np.searchsorted(start, piece.offsets), prefix)
 
