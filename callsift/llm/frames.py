@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,3 +42,24 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
 def fold(column: str, modulus: int):
     """crc32 of the id as text modulo `modulus`: the rule that splits rows into folds."""
     return F.crc32(F.col(column).cast("string")) % modulus
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = None
+    for batch in batches:
+        for row in batch.column(0):
+            numbers = np.frombuffer(row.as_py())
+            total = numbers if total is None else total + numbers
+    if total is not None:
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["sums"])
+
+
+def sum_arrays(parts: DataFrame, size: int) -> np.ndarray:
+    """Add up arrays of `size` doubles, one per task (sums binary).
+
+    Some tasks add up groups of them first, so that the driver gets few."""
+    groups = max(1, int(int(parts.sparkSession.conf.get("spark.sql.shuffle.partitions")) ** 0.5))
+    total = np.zeros(size)
+    for row in parts.repartition(groups).mapInArrow(_add_up, "sums binary").toLocalIterator():
+        total += np.frombuffer(row.sums)
+    return total

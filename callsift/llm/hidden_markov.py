@@ -38,6 +38,7 @@ CLASSES = OWN_CLASS + TAIL_CLASSES
 RUN = 256
 SAMPLE_WORDS = 400_000
 BLOCK_WORDS = 2_000_000
+_COUNTED = STATES + STATES * STATES + STATES * CLASSES
 _END = np.array([0x656E64], _U)
 
 Batches = Iterator[pa.RecordBatch]
@@ -304,7 +305,7 @@ def _sampled(share: float) -> Callable[[Batches], Batches]:
 
 def _expect(model: Model) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
-        total = np.zeros(STATES + STATES * STATES + STATES * CLASSES)
+        total = np.zeros(_COUNTED)
         for classes, lengths, held in _each(batches, "classes", "counts", "held"):
             first, length, opening = runs(lengths, ~held.astype(bool))
             for at in range(0, len(first), 1000):
@@ -315,21 +316,6 @@ def _expect(model: Model) -> Callable[[Batches], Batches]:
     return run
 
 
-def _add_up(batches: Batches) -> Batches:
-    total = 0.0
-    for batch in batches:
-        for row in batch.column(0):
-            total = total + np.frombuffer(row.as_py())
-    if not isinstance(total, float):
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["sums"])
-
-
-def sum_arrays(parts: DataFrame) -> np.ndarray:
-    """Add up one array per task in two levels, so that the driver gets few of them."""
-    gathered = parts.repartition(max(1, int(parts.rdd.getNumPartitions() ** 0.5))).mapInArrow(_add_up, "sums binary")
-    return sum(np.frombuffer(r.sums) for r in gathered.toLocalIterator())
-
-
 def _score(model: Model, counts: Counts) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         names = ("ids", "held", "classes", "counts", "base", "inner", "known")
@@ -361,9 +347,9 @@ def score_texts(docs: DataFrame, held_out: Column, passes: int = 2) -> DataFrame
     if parts:
         model = settle(np.concatenate([c for _, c in parts]), np.concatenate([n for n, _ in parts]), background)
         for _ in range(passes):
-            model = maximise(sum_arrays(encoded.mapInArrow(_expect(model), "sums binary")), background)
+            model = maximise(frames.sum_arrays(encoded.mapInArrow(_expect(model), "sums binary"), _COUNTED), background)
     else:
-        model = maximise(np.zeros(STATES + STATES * STATES + STATES * CLASSES), background)
+        model = maximise(np.zeros(_COUNTED), background)
     return encoded.mapInArrow(
         _score(model, counts),
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
