@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,7 @@ from callsift.llm.text import Slice, mix, row_sums, slices, words
 _U = np.uint64
 _TOKEN_BITS = 48
 _QUERIES_PER_TASK = 20_000
+_PROBED = 256
 
 
 def shingle_sets(piece: Slice, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -144,7 +146,7 @@ class InvertedIndex:
 
     def __init__(self, ids: list[int], sets: list[np.ndarray], percent: int):
         self.ids, self.percent = ids, percent
-        self.sizes = [len(s) for s in sets]
+        self.sizes = np.array([len(s) for s in sets], np.int64)
         tokens = np.concatenate([np.zeros(0, _U), *sets])
         owner = np.repeat(np.arange(len(sets)), self.sizes)
         order = np.lexsort((owner, tokens))
@@ -167,18 +169,16 @@ class InvertedIndex:
         hit = hit[np.argsort(length, kind="stable")]
         n_long = min(need - 1, int(need / (0.01 * np.log2(length.max() + 1) + 1)))
         short, long = hit[: len(hit) - n_long], hit[len(hit) - n_long :]
-        found, last, count = [], -1, 0
-        for doc in heapq.merge(*(self.owner[self.begin[i] : self.end[i]].tolist() for i in short), [len(self.ids)]):
-            if doc == last:
-                count += 1
-                continue
-            if last >= 0 and count + n_long >= need:
-                probes = long * len(self.ids) + last
-                spot = np.minimum(np.searchsorted(self.postings, probes), len(self.postings) - 1)
-                shared = count + int((self.postings[spot] == probes).sum())
-                if 100 * shared >= self.percent * (len(query) + self.sizes[last] - shared):
-                    found.append(self.ids[last])
-            last, count = doc, 1
+        merged = heapq.merge(*(self.owner[self.begin[i] : self.end[i]].tolist() for i in short))
+        able = [(doc, n) for doc, group in groupby(merged) if (n := len(list(group))) + n_long >= need]
+        found = []
+        for at in range(0, len(able), _PROBED):
+            doc, shared = np.array(able[at : at + _PROBED]).T
+            probes = long * len(self.ids) + doc[:, None]
+            spot = np.minimum(np.searchsorted(self.postings, probes), len(self.postings) - 1)
+            shared = shared + (self.postings[spot] == probes).sum(1)
+            linked = 100 * shared >= self.percent * (len(query) + self.sizes[doc] - shared)
+            found += [self.ids[i] for i in doc[linked]]
         return found
 
 
@@ -231,7 +231,7 @@ def link_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
     pairs = frames.staged(shared.where("doc <> pivot").select("doc", "pivot").distinct(), "pairs")
     blocks = max(8, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4)
-    load = pairs.groupBy("pivot").agg(F.ceil(F.count("doc") / _QUERIES_PER_TASK).alias("salts"))
+    load = frames.staged(pairs.groupBy("pivot").agg(F.ceil(F.count("doc") / _QUERIES_PER_TASK).alias("salts")), "load")
     block = F.expr(f"pmod(xxhash64(pivot, salt), {blocks})").alias("block")
     asked = pairs.join(load, "pivot").withColumn("salt", F.expr("pmod(xxhash64(doc), salts)"))
     indexed = load.withColumn("salt", F.explode(F.expr("sequence(0L, salts - 1)")))
@@ -241,7 +241,7 @@ def link_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     links = frames.staged(_links(texts, frames.staged(routes.distinct(), "routes"), size, percent), "links")
     found = connected_components(links, "doc", "partner")
 
-    rest = frames.staged(_open_groups(shared, found, blocks), "routes")
+    rest = frames.staged(_open_groups(shared, found, load, blocks), "routes")
     if rest.isEmpty():
         return found.select(F.col("node").alias("doc_id"), F.col("component").alias("component_id"))
     more = _links(texts, rest, size, percent)
@@ -249,17 +249,18 @@ def link_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     return found.select(F.col("node").alias("doc_id"), F.col("component").alias("component_id"))
 
 
-def _open_groups(shared: DataFrame, found: DataFrame, blocks: int) -> DataFrame:
+def _open_groups(shared: DataFrame, found: DataFrame, load: DataFrame, blocks: int) -> DataFrame:
     """Routes to search the signature groups whose members, pivot aside, are in several components.
 
     A missing link joins two components, so one of its ends is outside the pivot's component.  Those
-    documents are indexed, and all members are queries."""
+    documents are indexed, and all members are queries.  Groups with the same pivot share most members,
+    so they are searched together; for pivots with very many documents, by part of the signatures."""
     placed = shared.join(found, shared.doc == found.node, "left").withColumn("component", F.coalesce("component", "doc"))
     other = F.when(F.col("doc") != F.col("pivot"), F.col("component"))
     home = F.max(F.when(F.col("doc") == F.col("pivot"), F.col("component"))).alias("home")
     mixed = placed.groupBy("signature").agg(F.min(other).alias("low"), F.max(other).alias("high"), home)
-    members = placed.where("doc <> pivot").join(mixed.where("low <> high"), "signature")
-    block = F.expr(f"pmod(xxhash64(signature), {blocks})").alias("block")
+    members = placed.where("doc <> pivot").join(mixed.where("low <> high"), "signature").join(frames.small_side(load), "pivot")
+    block = F.expr(f"pmod(xxhash64(pivot, pmod(signature, salts)), {blocks})").alias("block")
     indexed = members.where("component <> home").select(block, F.lit(0).alias("query"), "doc")
     return indexed.union(members.select(block, F.lit(1).alias("query"), "doc")).distinct()
 
