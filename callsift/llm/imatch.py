@@ -12,13 +12,16 @@ that repeat an id and its text have one place in the order of documents.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callsift.llm import frames
 
-#: Share of the lexicon in each subset, as 1 in so many terms; the first is the whole lexicon.
-SUBSETS = (1, *(one_in for one_in in (32, 64, 128, 256, 512) for _ in range(6)))
+#: Share of the lexicon in each random subset, as 1 in so many terms.
+SPARSE = tuple(one_in for one_in in (32, 64, 128, 256, 512) for _ in range(6))
 BAND = (0.002, 0.1)
 
 
@@ -36,20 +39,29 @@ def lexicon(texts: DataFrame, band: tuple[float, float] = BAND) -> DataFrame:
     return counted.join(F.broadcast(total), F.col("count").between(low, high)).select("term")
 
 
-def subset_hashes(terms: Column) -> Column:
-    """One hash per lexicon subset of the sorted terms in it; null where there are none."""
+def subset_mask(term: Column) -> Column:
+    """One bit for each sparse subset that a term belongs to."""
+    bits = (F.when(F.pmod(F.xxhash64(term, F.lit(i)), F.lit(n)) == 0, F.lit(1 << i)).otherwise(F.lit(0)) for i, n in enumerate(SPARSE))
+    return reduce(Column.bitwiseOR, bits).cast("long")
+
+
+def _in_subset(number: int) -> Callable[[Column], Column]:
+    return lambda t: t["mask"].bitwiseAND(F.lit(1 << number)) != 0
 
-    def one(subset: int, one_in: int) -> Column:
-        kept = F.filter(terms, lambda t: F.pmod(F.xxhash64(t, F.lit(subset)), F.lit(one_in)) == 0)
-        return F.when(F.size(kept) > 0, F.substring(F.lpad(F.hex(F.xxhash64(kept)), 16, "0"), 1, 8))
 
-    return F.array(*(one(i, n) for i, n in enumerate(SUBSETS)))
+def fingerprint(terms: Column) -> Column:
+    """Hashes of the whole lexicon's and each sparse subset's terms, empty where there are none.
 
+    terms is the sorted array of a text's distinct (term, mask)."""
+    sparse = F.filter(terms, lambda t: t["mask"] != 0)
 
-def fingerprint(hashes: Column, text_hash: Column) -> Column:
-    """The subset hashes as one string, or the text's own hash if every subset is empty."""
-    joined = F.array_join(hashes, ".", "")
-    return F.when(F.exists(hashes, lambda h: h.isNotNull()), joined).otherwise(F.concat(F.lit("="), text_hash))
+    def split(named: Column) -> Column:
+        return F.array(*(F.filter(named, _in_subset(i)) for i in range(len(SPARSE))))
+
+    # A one-element array names a value, so that it is computed once.
+    subsets = F.concat(F.array(terms), F.transform(F.array(sparse), split)[0])
+    hashes = F.transform(subsets, lambda s: F.when(F.size(s) > 0, F.substring(F.lpad(F.hex(F.xxhash64(s)), 16, "0"), 1, 8)))
+    return F.array_join(hashes, ".", "")
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -85,10 +97,10 @@ def with_next_text(texts: DataFrame) -> DataFrame:
     order = frames.staged(next_rows(rows.select("doc_id", "key"), partitions), "order")
     third = F.floor(F.col("n_chars") / 3).cast("int")
     before = order.join(rows, "key").select(F.col("next_key").alias("key"), F.col("key").alias("for_key"), third.alias("third"))
-    heads = texts.dropDuplicates(["key"]).join(before, "key")
-    heads = heads.select(F.col("for_key").alias("key"), F.expr("substring(text, 1, third)").alias("head"))
+    heads = texts.select("key", "text").join(frames.small_side(before), "key")
+    heads = heads.select(F.col("for_key").alias("key"), F.expr("substring(text, 1, third)").alias("head")).dropDuplicates(["key"])
     kept = F.substring(F.col("text"), F.lit(1), (F.col("n_chars") - third).cast("int"))
-    joined = texts.join(heads, "key").join(order, "key")
+    joined = texts.join(heads, "key").join(frames.small_side(order), "key")
     return joined.select("doc_id", "key", "next_key", "n_chars", "text", F.concat(kept, "head").alias("edited"))
 
 
@@ -107,20 +119,18 @@ def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
     none = F.array(F.struct(F.lit(2).alias("side"), F.lit(0).cast("long").alias("term")))
     facts = ["doc_id", "key", "next_key", "n_chars", "text_sha256", "edited_sha256"]
     sha = {f"{c}_sha256": F.sha2(F.col(c), 256) for c in ("text", "edited")}
-    both = with_next_text(texts.dropDuplicates(["key"])).withColumns(sha)
+    both = with_next_text(texts).withColumns(sha)
     terms = both.select(*facts, F.explode(F.concat(none, tagged("text", 0), tagged("edited", 1))).alias("t"))
-    known = words.union(words.sparkSession.range(1).select(F.lit(0).cast("long"))).distinct()
-    found = terms.select(*facts, "t.side", "t.term").join(frames.small_side(known), "term")
-    sides = [F.sort_array(F.collect_set(F.when(F.col("side") == i, F.col("term")))) for i in (0, 1)]
+    known = words.union(spark.range(1).select(F.lit(0).cast("long"))).distinct().withColumn("mask", subset_mask(F.col("term")))
+    found = terms.select(*facts, "t.side", "t.term").join(frames.small_side(frames.staged(known, "terms")), "term")
+    sides = [F.sort_array(F.collect_set(F.when(F.col("side") == i, F.struct("term", "mask")))) for i in (0, 1)]
     marks = found.groupBy("key").agg(
         *(F.first(c).alias(c) for c in facts if c != "key"), sides[0].alias("terms"), sides[1].alias("edited_terms")
     )
-    prints = marks.select(
-        *facts,
-        fingerprint(subset_hashes(F.col("terms")), F.col("text_sha256")).alias("fingerprint"),
-        fingerprint(subset_hashes(F.col("edited_terms")), F.col("edited_sha256")).alias("edited_fingerprint"),
-    )
-    prints = frames.staged(prints, "fingerprints")
+    prints = marks.select(*facts, fingerprint(F.col("terms")).alias("own"), fingerprint(F.col("edited_terms")).alias("other"))
+    prints = frames.staged(prints, "subsets")
+    whole = [F.when(F.col(c) != "." * len(SPARSE), F.col(c)).otherwise(F.concat(F.lit("="), s)) for c, s in (("own", "text_sha256"), ("other", "edited_sha256"))]
+    prints = prints.select(*facts, whole[0].alias("fingerprint"), whole[1].alias("edited_fingerprint"))
     after = prints.select(F.col("key").alias("next_key"), F.col("fingerprint").alias("next_fingerprint"))
     scored = prints.join(after, "next_key").select(
         "key",
