@@ -17,6 +17,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ from callsift.operators import audit, landing, ledger
 from callsift.operators.dedup import duplicate_groups, row_multiplicity
 from callsift.operators.process import score_unique_rows
 from callsift.schemas import FILE_COLUMNS, INGEST_AUDIT_SCHEMA, PROCESSED_COLUMNS
+from callsift.session import cut_lineage
 from callsift.sinks import csv_files as sinks
 from callsift.sources import csv_files as sources
 
@@ -40,6 +42,10 @@ class OutputLayout:
     def processed(self) -> str:
         return f"{self.root}/processed"
 
+    @property
+    def names(self) -> str:
+        return f"{self.root}/processed_names"
+
     @property
     def rejections(self) -> str:
         return f"{self.root}/rejections"
@@ -87,6 +93,50 @@ def recorded_file_offsets(ledger_df: DataFrame) -> DataFrame:
     )
 
 
+NAMES_SCHEMA = "source_path string, processed_file string, batch_date date"
+
+
+def output_names(spark: SparkSession, files: DataFrame, layout: OutputLayout, offsets: DataFrame | None) -> DataFrame:
+    """Processed-file names for a run over some files of their dates.
+
+    A file keeps the name it was stored under.  Others are numbered after the highest number stored
+    for their date (or recorded in `offsets`), so no run takes another file's name."""
+    if not _has_table(spark, layout.names):
+        return landing.processed_file_names(files, offsets)
+    stored = spark.read.schema(NAMES_SCHEMA).parquet(layout.names).select(*FILE_COLUMNS, "processed_file")
+    number = F.regexp_extract("processed_file", "_([0-9]+)_[^_]*$", 1).cast("int")
+    highest = stored.groupBy("batch_date").agg(F.max(number).alias("offset"))
+    if offsets is not None:
+        highest = highest.unionByName(offsets).groupBy("batch_date").agg(F.max("offset").alias("offset"))
+    new = files.join(stored, FILE_COLUMNS, "left_anti")
+    return stored.unionByName(landing.processed_file_names(new, highest))
+
+
+def store_names(names: DataFrame, layout: OutputLayout) -> None:
+    """Record the names, replacing those of their dates."""
+    rows = names.select("source_path", "processed_file", "batch_date").repartition("batch_date")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_date").parquet(layout.names)
+
+
+def merged_audit(spark: SparkSession, run_audit: DataFrame, layout: OutputLayout) -> DataFrame:
+    """This run's audit rows with the other files' rows of the same days' stored reports."""
+    if not _has_csv(spark, layout.audit):
+        return run_audit
+    days = run_audit.select("processed_date").distinct()
+    stored = read_audit_reports(spark, layout).toDF(*[f.name for f in INGEST_AUDIT_SCHEMA.fields])
+    others = stored.join(days, "processed_date", "left_semi").join(run_audit, "file_name", "left_anti")
+    return cut_lineage(run_audit.unionByName(others.select(*run_audit.columns)))
+
+
+def _has_csv(spark: SparkSession, path: str) -> bool:
+    try:
+        return bool(spark.read.text(path).inputFiles())
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+
+
 @dataclass
 class BatchRun:
     processed: DataFrame
@@ -102,30 +152,38 @@ def process_batch(
     rules: RiskRules | None = None,
     numbering_offsets: DataFrame | None = None,
     steps: tuple[str, ...] = ("processed", "rejections", "audit", "ledger"),
-    names: DataFrame | None = None,
     replace_dates: list[str] | None = None,
 ) -> BatchRun:
     """Run the daily job over typed raw rows and the listing of their files.
 
     `steps` lets a caller run a prefix of the job (the outputs are written in this order, the
-    ledger last).  `names` may give the processed-file names when only some files of a date are
-    processed.  With `replace_dates` (a full run of those dates), each date's processed and
-    rejection folders are replaced whole; otherwise only the written files' outputs are.
+    ledger last).  With `replace_dates` (a full run of those dates), files are numbered afresh and
+    each date's processed and rejection folders are replaced whole.  Otherwise the run covers some
+    files only: stored names are kept, and the outputs and audit rows of other files stay.
     Returns the processed rows and the audit as computed."""
     multiplicity = row_multiplicity(raw).persist(StorageLevel.MEMORY_AND_DISK)
     # One row per file, joined into every per-date write: computed once, not once per write.
-    names = names if names is not None else landing.processed_file_names(multiplicity.select(*FILE_COLUMNS).distinct(), numbering_offsets)
-    names = names.persist()
+    filled = multiplicity.select(*FILE_COLUMNS).distinct()
+    partial = replace_dates is None
+    names = output_names(spark, filled, layout, numbering_offsets) if partial else landing.processed_file_names(filled)
+    days = files.select("batch_date").distinct()
+    names = cut_lineage(names.join(F.broadcast(days), "batch_date", "left_semi").select(*FILE_COLUMNS, "processed_file"))
+    store_names(names, layout)
+    listed = names.join(files, FILE_COLUMNS, "left_semi")
     try:
         processed = score_unique_rows(multiplicity, rules).join(names, FILE_COLUMNS, "inner")
         run_audit = audit.ingest_audit(multiplicity, files)
         if "processed" in steps:
             sinks.write_processed(processed, layout.processed, replace_dates)
+            if partial:
+                sinks.empty_outputs(processed, listed, layout.processed)
         if "rejections" in steps:
             rejected = duplicate_groups(multiplicity).join(names, FILE_COLUMNS, "inner")
             sinks.write_rejections(rejected, layout.rejections, replace_dates)
+            if partial:
+                sinks.empty_outputs(rejected, listed, layout.rejections)
         if "audit" in steps:
-            sinks.write_audit_report(run_audit, layout.audit)
+            sinks.write_audit_report(merged_audit(spark, run_audit, layout) if partial else run_audit, layout.audit)
         added = 0
         if "ledger" in steps:
             dates = [r[0] for r in run_audit.select("processed_date").distinct().collect()]
@@ -134,7 +192,6 @@ def process_batch(
             added = merge_ledger(spark, staged, layout.ingest_ledger)
         return BatchRun(processed=processed, audit=run_audit, new_ledger_rows=added)
     finally:
-        names.unpersist()
         multiplicity.unpersist()
 
 
@@ -237,18 +294,16 @@ def reprocess_files(
 ) -> None:
     """Process the listed files (`source_path`, `batch_date`) again after corrected copies landed.
 
-    Only their processed rows and rejections are replaced; names are numbered over all files of
-    their dates so every other file's outputs stay where they are.  The ledger keeps its first
+    Only their processed rows and rejections are replaced, under the names they were stored with.  The ledger keeps its first
     entry for each file, and the day's audit report is left as first written."""
     days = sorted({r[0].isoformat() for r in files.select("batch_date").distinct().collect()})
     if not days:
         return
     batch = sources.scan_raw_files(spark, landing_root, days, headers=headers)
-    names = landing.processed_file_names(batch.rows.select(*FILE_COLUMNS).distinct())
     targets = files.select(*FILE_COLUMNS).distinct()
     rows = batch.rows.join(targets, FILE_COLUMNS, "left_semi")
     listed = batch.files.join(targets, FILE_COLUMNS, "left_semi")
-    process_batch(spark, rows, listed, layout, rules, steps=("processed", "rejections", "ledger"), names=names)
+    process_batch(spark, rows, listed, layout, rules, steps=("processed", "rejections", "ledger"))
 
 
 def reprocess_relanded(spark: SparkSession, landing_root: str, landed: DataFrame, layout: OutputLayout) -> None:

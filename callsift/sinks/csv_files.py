@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,6 +78,25 @@ def write_rejections(rejected: DataFrame, root: str, replace_dates: list[str] |
         _replace_dates(rejected.select(*cols), root, replace_dates)
 
 
+def empty_outputs(written: DataFrame, names: DataFrame, root: str) -> None:
+    """Replace the stored outputs of listed files that got no rows this time by empty ones.
+
+    A dynamic overwrite leaves the folders of such files as they were.  `names` has one row per file
+    of the run; those without rows are few."""
+    spark = written.sparkSession
+    bare = names.join(written.select(*PARTITION_COLUMNS).distinct(), PARTITION_COLUMNS, "left_anti")
+    for row in bare.select(*PARTITION_COLUMNS).toLocalIterator():
+        # The name as Spark escapes it in a folder name: stored names hold no character it changes.
+        folder = f"{root}/batch_date={row['batch_date'].isoformat()}/processed_file={row['processed_file']}"
+        try:
+            stored = spark.read.text(folder)
+        except AnalysisException as err:
+            if err.getCondition() == "PATH_NOT_FOUND":
+                continue
+            raise
+        stored.limit(0).write.mode("overwrite").text(folder)
+
+
 def write_audit_report(audit: DataFrame, root: str) -> None:
     """The ingest audit under its report header, one report per processed date.  A rerun replaces
     that date's report.  The audit has one row per file, so one task per date writes it."""

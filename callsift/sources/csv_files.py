@@ -11,6 +11,7 @@ is within a fixed bound and as a shuffled join beyond it.  Text in a numeric col
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -27,8 +28,6 @@ from callsift.schemas import (
     processed_struct,
 )
 
-# Widest raw layout accepted; a header with more cells fails the scan.
-MAX_RAW_COLUMNS = 24
 # Largest number of files whose header table (a few hundred bytes per file) is broadcast to the
 # row scan; beyond it the table is joined by a shuffle, where adaptive execution splits a hot file.
 HEADER_BROADCAST_FILES = 50_000
@@ -126,7 +125,6 @@ def scan_raw_files(
     spark: SparkSession,
     landing_root: str,
     batch_dates: list[str],
-    width: int = MAX_RAW_COLUMNS,
     headers: DataFrame | None = None,
 ) -> RawBatch:
     """Read every '*.csv' file (lower case) directly in `<landing_root>/<date>/` for each date.
@@ -134,14 +132,13 @@ def scan_raw_files(
     Returns typed rows (`source_path`, `batch_date`, the 17 data columns) bound by header name, and
     the listed files.  Raises :class:`NoInputFiles` for a date without files."""
     listed = list_raw_files(spark, landing_root, batch_dates)
-    return read_raw_files(spark, listed, landing_root, width, headers)
+    return read_raw_files(spark, listed, landing_root, headers)
 
 
 def read_raw_files(
     spark: SparkSession,
     listed: list[str],
     landing_root: str,
-    width: int = MAX_RAW_COLUMNS,
     headers: DataFrame | None = None,
 ) -> RawBatch:
     """Read the given raw files of a landing folder, binding columns by each file's header.
@@ -151,12 +148,14 @@ def read_raw_files(
     recognised among the rows, which costs a second pass over the files."""
     if not listed:
         raise NoInputFiles(f"no CSV files to read in {landing_root}")
-    # Listed names are URIs (percent-encoded); the reader takes them decoded.
+    # Listed names are URIs (percent-encoded); the reader takes them decoded, as patterns.
+    paths = [re.sub(r"([\\\[\]{}*?])", r"\\\1", unquote(p)) for p in listed]
+    width = _widest(spark, paths, listed, landing_root, headers)
     cells = (
         spark.read.schema(_cell_schema(width))
         .option("header", "false")
         .option("mode", "PERMISSIVE")
-        .csv([unquote(p) for p in listed])
+        .csv(paths)
         .select(
             F.array(*[F.col(f"_c{i}") for i in range(width)]).alias("_cells"),
             F.col("_metadata.file_path").alias("_path"),
@@ -219,6 +218,16 @@ def _known_names_in(cells: Column) -> Column:
     return F.size(F.array_intersect(cells, known))
 
 
+def _widest(spark: SparkSession, paths: list[str], listed: list[str], landing_root: str, headers: DataFrame | None) -> int:
+    """Number of cells to read: the widest recorded header of the files, or else their widest line."""
+    if headers is None:
+        lines = spark.read.text(paths).select(F.col("value").alias("header_line"))
+    else:
+        lines = headers.join(F.broadcast(file_listing(spark, listed, landing_root)), "source_path", "left_semi")
+    commas = F.length("header_line") - F.length(F.replace(F.col("header_line"), F.lit(","), F.lit("")))
+    return max(len(DATA_TYPES), (lines.agg(F.max(commas)).first()[0] or 0) + 1)
+
+
 def _is_header_row(cells: Column, width: int, detected: bool) -> Column:
     """The row is its file's header line.  With a recorded header, a data row's first cell can
     only equal the header's first name if the row is the header, so one string comparison per row
@@ -228,8 +237,7 @@ def _is_header_row(cells: Column, width: int, detected: bool) -> Column:
         return _known_names_in(cells) >= HEADER_MIN_NAMES
     first = F.get(cells, 0)
     screen = F.coalesce((first == F.col("_first_raw")) | (first == F.col("_first_clean")), F.lit(False))
-    fits = F.size("_raw_names") <= width
-    return screen & fits & (_cleaned_cells(cells, width) == _cleaned_cells(F.col("_raw_names"), width))
+    return screen & (_cleaned_cells(cells, width) == _cleaned_cells(F.col("_raw_names"), width))
 
 
 def _cleaned_cells(cells: Column, width: int) -> Column:
@@ -247,10 +255,6 @@ def _detected_headers(cells: DataFrame, width: int) -> DataFrame:
     )
     checked = (
         F.when(F.col("_headers") > 1, F.raise_error(F.concat(F.lit("repeated header row in "), F.col("_path"))))
-        .when(
-            F.col("_names")[width - 1].isNotNull(),
-            F.raise_error(F.concat(F.lit("more than the accepted number of columns in "), F.col("_path"))),
-        )
         .otherwise(F.col("_names"))
     )
     return headers.select("_path", checked.alias("_names"))

@@ -90,3 +90,22 @@ def test_text_in_numeric_column_fails(spark):
     batch = scan_raw_files(spark, os.path.join(root, "landing"), [DAY])
     with pytest.raises(Exception, match="text in numeric column day_calls"):
         batch.rows.collect()
+
+
+def test_any_width_and_names_with_brackets(spark, tmp_path):
+    """A made-up file of 40 columns whose name holds pattern characters."""
+    from callsift.schemas import RAW_HEADERS
+    from callsift.sources.csv_files import scan_raw_files
+
+    extra = [f"Extra {i}" for i in range(40 - len(RAW_HEADERS))]
+    row = ["555-1", "10", "0", "100.5", "101", "80.02", "10", "3", "27.1", "1", "2", "10.1", "4.9", "11", "2.79", "6", "true"]
+    header = ",".join([*extra, *RAW_HEADERS])
+    folder = tmp_path / "landing" / "2024-03-01"
+    folder.mkdir(parents=True)
+    lines = [header, *[",".join(["x"] * len(extra) + row)] * 3]
+    (folder / "wide [1] {a}.csv").write_text("\n".join(lines) + "\n")
+    known = spark.createDataFrame([("landing/2024-03-01/wide [1] {a}.csv", header)], "source_path string, header_line string")
+    for headers in (None, known):
+        rows = scan_raw_files(spark, str(tmp_path / "landing"), ["2024-03-01"], headers=headers).rows
+        assert rows.count() == 3
+        assert {(r.phone_number, r.account_length) for r in rows.collect()} == {("555-1", 10)}

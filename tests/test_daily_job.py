@@ -127,3 +127,35 @@ def test_invalid_headers_are_held_back(spark):
     daily.process_landing(spark, landing, ["2024-03-01"], layout, headers=headers, hold_back_invalid=True)
     assert {p.split("_")[2] for p, _ in _stored(spark, layout)} == {"1", "2"}
     assert all(r["source_path"][-5:] != "x.csv" for r in daily.read_processed(spark, layout).collect())
+
+
+def _rewrite(landing: str, rel: str, lines: list[str]) -> None:
+    with open(os.path.join(landing, rel), "w", encoding="utf-8") as f:
+        f.write("\n".join([",".join(RAW_HEADERS), *lines]) + "\n")
+
+
+def _reports(spark, layout):
+    audit = {r["CDR_file_name"]: tuple(r[1:4]) for r in daily.read_audit_reports(spark, layout).collect()}
+    rejected = sorted((r["Phone Number"], r["count"]) for r in spark.read.option("header", "true").csv(layout.rejections).collect())
+    return audit, rejected
+
+
+def test_resume_then_correction_ends_like_one_clean_run(spark):
+    """b.csv arrives late and c.csv is corrected: no rows are lost or doubled."""
+    landing = _landing({"2024-03-01/a.csv": [_line("1")], "2024-03-01/c.csv": [_line("3"), _line("3")]})
+    layout = daily.OutputLayout(root=os.path.join(os.path.dirname(landing), "out"))
+    daily.process_landing(spark, landing, ["2024-03-01"], layout)
+    _rewrite(landing, "2024-03-01/b.csv", [_line("2"), _line("2")])
+    daily.process_pending(spark, landing, ["2024-03-01"], layout)
+    assert _reports(spark, layout) == (
+        {"a_2024-03-01.csv": (1, 0, 1), "b_2024-03-01.csv": (2, 1, 1), "c_2024-03-01.csv": (2, 1, 1)},
+        [("2", "2"), ("3", "2")],
+    )
+    files = spark.sql("SELECT 'landing/2024-03-01/c.csv' AS source_path, DATE'2024-03-01' AS batch_date")
+    _rewrite(landing, "2024-03-01/c.csv", [_line("4")])
+    daily.reprocess_files(spark, landing, files, layout)
+    assert sorted(phone for _, phone in _stored(spark, layout)) == ["1", "2", "4"]
+    assert _reports(spark, layout)[1] == [("2", "2")]
+    _rewrite(landing, "2024-03-01/c.csv", [])
+    daily.reprocess_files(spark, landing, files, layout)
+    assert sorted(phone for _, phone in _stored(spark, layout)) == ["1", "2"]
