@@ -183,10 +183,20 @@ class InvertedIndex:
 
 
 def _search(size: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Rows come sorted by block, its indexed documents before its queries."""
+    """Rows come sorted by block, its indexed documents before its queries.
+
+    Of the links found in a block, only those that join two of its components so far are returned."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, index, ids, sets = None, None, [], []
+        parent: dict[int, int] = {}
+
+        def top(node: int) -> int:
+            while (up := parent.get(node, node)) != node:
+                parent[node] = parent.get(up, up)
+                node = up
+            return node
+
         for batch in batches:
             blocks, query, doc = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(3))
             left, right = [], []
@@ -196,6 +206,7 @@ def _search(size: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
                     row, own = piece.first + i, tokens[starts[i] : starts[i + 1]]
                     if blocks[row] != block:
                         block, index, ids, sets = blocks[row], None, [], []
+                        parent.clear()
                     if not query[row]:
                         ids.append(int(doc[row]))
                         sets.append(own)
@@ -203,9 +214,12 @@ def _search(size: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
                     if index is None:
                         index = InvertedIndex(ids, sets, percent)
                         sets = []
-                    partners = [x for x in index.search(own) if x != doc[row]]
-                    left += [int(doc[row])] * len(partners)
-                    right += partners
+                    for partner in index.search(own):
+                        a, b = top(int(doc[row])), top(partner)
+                        if a != b:
+                            parent[a] = b
+                            left.append(int(doc[row]))
+                            right.append(partner)
             yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], ["doc", "partner"])
 
     return run
