@@ -261,25 +261,30 @@ def _shard_search(length: int, shard_bytes: int) -> Callable[[Batches], Batches]
     return run
 
 
-def _merge_spans(batches: Batches) -> Batches:
-    """Join overlapping and touching spans of each key; they come sorted by start."""
-    for batch in batches:
-        spans = batch.column(1)
-        flat = spans.flatten()
-        start, stop = (flat.field(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(2))
-        counts = np.diff(spans.offsets.to_numpy())
-        row = np.repeat(np.arange(len(counts)), counts)
-        apart = row << 40
-        reach = np.maximum.accumulate(stop + apart) if len(stop) else stop
-        first = np.flatnonzero(np.r_[True, start[1:] + apart[1:] > reach[:-1]]) if len(stop) else row
-        last = np.r_[first[1:], len(stop)][: len(first)] - 1
-        merged = pa.StructArray.from_arrays(
-            [pa.array(start[first]), pa.array((reach[last] - apart[last]))], ["start", "stop"]
-        )
-        bounds = np.searchsorted(row[first], np.arange(len(counts) + 1))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), merged)], ["key", "spans"]
-        )
+def _merge_spans(length: int) -> Callable[[Batches], Batches]:
+    """Join overlapping and touching strings of each key, given as runs of start positions."""
+
+    def run(batches: Batches) -> Batches:
+        for batch in batches:
+            runs = batch.column(1)
+            counts, flat = np.diff(runs.offsets.to_numpy()), runs.flatten()
+            starts, span = flat.field(0), flat.field(1).to_numpy(zero_copy_only=False)
+            places = np.diff(starts.offsets.to_numpy())
+            row = np.repeat(np.repeat(np.arange(len(counts)), counts), places)
+            # Rows lie apart on one line, so that one pass joins the strings of all rows.
+            start = starts.flatten().to_numpy().astype(np.int64) + (row << 40)
+            order = np.argsort(start)
+            start, stop, row = start[order], (start + np.repeat(span, places) - 1 + length)[order], row[order]
+            reach = np.maximum.accumulate(stop) if len(stop) else stop
+            first = np.flatnonzero(np.r_[True, start[1:] > reach[:-1]]) if len(stop) else row
+            last = np.r_[first[1:], len(stop)][: len(first)] - 1
+            apart = row[first] << 40
+            merged = pa.StructArray.from_arrays([pa.array(start[first] - apart), pa.array(reach[last] - apart)], ["start", "stop"])
+            bounds = np.searchsorted(row[first], np.arange(len(counts) + 1))
+            spans = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), merged)
+            yield pa.RecordBatch.from_arrays([batch.column(0), spans], ["key", "spans"])
+
+    return run
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -303,8 +308,7 @@ def repeated_spans(docs: DataFrame, length: int = 200, shard_bytes: int = SHARD_
         .withColumn("single", F.min("times").over(by_anchor) == 1)
     )
     found = frames.staged(found.where("times > 1 or (mixed and single)"), "segments")
-    whole = found.where("times > 1").select("key", "span", F.explode("starts").alias("start"))
-    whole = whole.select("key", F.col("start").cast("long"), (F.col("start") + F.col("span") - 1 + length).cast("long").alias("stop"))
+    whole = found.where("times > 1").select("key", "starts", "span")
 
     probe = F.struct("anchor", F.col("starts")[0].alias("start"), "span")
     probes = found.where("mixed and single and lead").groupBy("key").agg(F.collect_list(probe).alias("probes"))
@@ -317,10 +321,9 @@ def repeated_spans(docs: DataFrame, length: int = 200, shard_bytes: int = SHARD_
     )
     sorted_parts = parts.repartition("anchor").sortWithinPartitions("anchor")
     rest = sorted_parts.mapInArrow(_shard_search(length, shard_bytes), "key long, start long, stop long")
-    spans = F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans")
-    return whole.union(rest).groupBy("key").agg(spans).mapInArrow(
-        _merge_spans, "key long, spans array<struct<start:long,stop:long>>"
-    )
+    runs = rest.select("key", F.array(F.col("start").cast("int")).alias("starts"), (F.col("stop") - F.col("start") + 1 - length).cast("int").alias("span"))
+    runs = whole.union(runs).groupBy("key").agg(F.collect_list(F.struct("starts", "span")).alias("runs"))
+    return runs.mapInArrow(_merge_spans(length), "key long, spans array<struct<start:long,stop:long>>")
 
 
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
