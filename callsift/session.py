@@ -43,6 +43,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     Read from `spark.checkpoint.dir` (or the context's checkpoint folder).  If neither is set,
     a new local folder is made and registered, which is only right for a local session."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         # The setting cannot change in a running session; register the folder with the context.
         root = tempfile.mkdtemp(prefix="callsift-")
