@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 
 from callsift.functions.names import date_from_file_name
 from callsift.operators import audit, constraints, facts, keys, ledger
-from callsift.schemas import ACTIVITY_COLUMNS, DETAILS_COLUMNS, FRAUD_ANALYSIS_COLUMNS, LOAD_AUDIT_SCHEMA
+from callsift.schemas import (
+    ACTIVITY_COLUMNS,
+    DETAILS_COLUMNS,
+    FACT_TABLES,
+    FRAUD_ANALYSIS_COLUMNS,
+    LOAD_AUDIT_SCHEMA,
+    scored_struct,
+)
 from callsift.sinks import csv_files as sinks
 from callsift.sources import csv_files as sources
 from callsift.sources import tables
@@ -108,13 +115,27 @@ def batch_violations(scored: DataFrame, with_rows: bool = False) -> DataFrame:
     )
 
 
-def next_key(spark: SparkSession, warehouse: Warehouse, reloaded: list) -> int:
-    """Keys continue after the highest key of the dates not being (re)loaded."""
-    details = spark.table(warehouse.table("cdr_details"))
-    if reloaded:
-        details = details.where(~F.col(LOAD_DATE).isin(*reloaded) | F.col(LOAD_DATE).isNull())
-    top = details.agg(F.max(KEY)).collect()[0][0]
-    return int(top or 0)
+class KeyRangeConflict(Exception):
+    """Keys of later dates leave no room for the rows of the dates to load."""
+
+
+def key_before(spark: SparkSession, warehouse: Warehouse, rows: dict) -> int:
+    """The key before the first one of a load of these dates (date to number of rows).
+
+    Keys are dense and rise with the dates.  Dates after all others follow the highest key.  Dates that
+    have later ones behind them fit only where they were: with as many rows as before, they take
+    back their own keys.  Otherwise later dates would need new keys, and the load is refused."""
+    if not rows:
+        return 0
+    details = spark.table(warehouse.table("cdr_details")).where(~F.col(LOAD_DATE).isin(*rows))
+    # One row per stored date.
+    others = details.groupBy(LOAD_DATE).agg(F.min(KEY).alias("low"), F.max(KEY).alias("high")).collect()
+    first = min(rows)
+    start = max((r["high"] for r in others if r[LOAD_DATE] < first), default=0)
+    later = min((r["low"] for r in others if r[LOAD_DATE] > first), default=None)
+    if later is not None and start + sum(rows.values()) != later - 1:
+        raise KeyRangeConflict(f"the number of rows from {first} on has changed: load it together with all later dates")
+    return start
 
 
 def write_facts(keyed: DataFrame, warehouse: Warehouse) -> None:
@@ -140,6 +161,13 @@ class LoadRun:
     report: DataFrame
     failed_dates: list
 
+    def require_all(self) -> None:
+        """Raise if a date was refused.  A scheduled job calls this last, so that it ends as a failure
+        although the other dates are loaded."""
+        if self.failed_dates:
+            refused = ", ".join(map(str, self.failed_dates))
+            raise constraints.ConstraintViolation(f"dates refused for constraint violations: {refused}")
+
 
 def load_batches(
     spark: SparkSession,
@@ -150,26 +178,32 @@ def load_batches(
 ) -> LoadRun:
     """Load processed rows (with `processed_file`) into the fact tables, one batch per date.
 
-    Dates with a constraint violation load nothing and are reported in `failed_dates`.  Keys run
-    1..n over the loaded rows in date order, after the keys of the other dates already loaded.
+    Dates with a constraint violation load nothing and are reported in `failed_dates`.  A violation in
+    the load ledger, or a file name without a date, stops the load before anything is written.  Keys
+    run 1..n over all loaded rows in date order (see `key_before`).
     Then the load audit is written (as a report under `audit_root` when given), staged back with
     its columns bound by position, and merged into the load ledger, inserting only new names."""
     create_target_tables(spark, warehouse)
     dated = with_load_date(scored)
-    report = batch_violations(dated)
+    report = batch_violations(dated, with_rows=True)
     # One row per load date: the refused dates and the loaded ones come from one pass.
     per_date = report.collect()
+    if any(r[LOAD_DATE] is None for r in per_date):
+        raise constraints.ConstraintViolation("processed files without a date at the end of their name")
+    if enforce:
+        stored = spark.table(warehouse.table("audit_processedfiles_log"))
+        constraints.enforce(constraints.ledger_violations(stored, "audit_processedfiles_log", ["records_count"]))
     failed = [r[LOAD_DATE] for r in per_date if enforce and r["phone_length"] + r["risk_domain"] + r["risk_length"] > 0]
-    good = dated.where(~F.col(LOAD_DATE).isin(*failed) | F.col(LOAD_DATE).isNull()) if failed else dated
-    dates = [r[LOAD_DATE] for r in per_date if r[LOAD_DATE] not in failed]
-    start = next_key(spark, warehouse, dates)
+    good = dated.where(~F.col(LOAD_DATE).isin(*failed)) if failed else dated
+    dates = {r[LOAD_DATE]: r["rows"] for r in per_date if r[LOAD_DATE] not in failed}
+    start = key_before(spark, warehouse, dates)
     keyed = keys.surrogate_keys(good, LOAD_DATE, KEY, start=start)
     write_facts(keyed, warehouse)
     # Counted from the checkpointed rows, so the processed files are not read a second time.
     load_audit = audit.load_audit(keyed)
     if audit_root:
         sinks.write_load_audit_report(load_audit, audit_root)
-        paths = [f"{audit_root}/report_date={d.isoformat()}" for d in dates if d is not None]
+        paths = [f"{audit_root}/report_date={d.isoformat()}" for d in dates]
         staged = sources.scan_audit_report(spark, paths, LOAD_AUDIT_SCHEMA) if paths else load_audit
     else:
         staged = load_audit
@@ -193,6 +227,16 @@ def read_facts_joined(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     return facts.rejoin_facts(details, activity, fraud, KEY)
 
 
+def preview_facts(spark: SparkSession, warehouse: Warehouse, n: int = 5) -> DataFrame:
+    """The `n` rows with the smallest keys of each fact table, for a quick look after a load."""
+    parts = []
+    for name, (key, columns) in FACT_TABLES.items():
+        first = spark.table(warehouse.table(name)).orderBy(key).limit(n)
+        parts.append(first.select(F.lit(name).alias("table_name"), F.col(key).alias(KEY), *columns))
+    shown = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+    return shown.select("table_name", KEY, *[f.name for f in scored_struct().fields if f.name != "processed_file"])
+
+
 def load_with_quarantine(spark: SparkSession, scored: DataFrame, warehouse: Warehouse, quarantine_path: str) -> DataFrame:
     """Load the rows that meet the constraints and set the others aside with their reasons.
 

@@ -21,6 +21,8 @@ from callsift.sources import csv_files as sources
 
 @dataclass
 class DailyRun:
+    """`processed` holds the rows of this run's files, None if they have none."""
+
     processed: DataFrame | None
     failed_manifests: list[tuple[str, list[str]]]
     load: loading.LoadRun | None
@@ -54,10 +56,14 @@ def run_daily(
     listed = sources.file_listing(spark, sources.list_raw_files(spark, landing_root, days), landing_root)
     chosen = [r["path"] for r in listed.join(files, FILE_COLUMNS, "left_semi").select("path").collect()]
     batch = sources.read_raw_files(spark, chosen, landing_root, headers=daily.recorded_headers(landed))
-    run = daily.process_batch(spark, batch.rows, batch.files, layout)
-    stored = daily.read_processed(spark, layout, days)
+    daily.process_batch(spark, batch.rows, batch.files, layout)
+    filled = [day for day in days if sources.has_processed_files(spark, layout.processed, day)]
+    if not filled:  # only files without rows
+        return DailyRun(processed=None, failed_manifests=sorted(problems.items()), load=None)
+    # A load replaces whole dates, so it takes all files stored for them, other manifests' included.
+    stored = daily.read_processed(spark, layout, filled)
     load = loading.load_batches(spark, stored, warehouse, audit_root=f"{layout.root}/load_audit")
-    return DailyRun(processed=stored, failed_manifests=sorted(problems.items()), load=load)
+    return DailyRun(processed=stored.join(files, FILE_COLUMNS, "left_semi"), failed_manifests=sorted(problems.items()), load=load)
 
 
 def run_daily_from_manifest_files(

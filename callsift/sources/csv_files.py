@@ -270,6 +270,11 @@ def _exists(spark: SparkSession, folder: str) -> bool:
         raise
 
 
+def has_processed_files(spark: SparkSession, processed_root: str, day: str) -> bool:
+    folder = f"{processed_root.rstrip('/')}/batch_date={day}"
+    return _exists(spark, folder) and bool(_list_csv_recursive(spark, folder))
+
+
 def scan_processed_files(spark: SparkSession, processed_root: str, batch_dates: list[str] | None = None) -> DataFrame:
     """Read processed files back with declared types.  Files sit under
     `<root>/batch_date=<day>/processed_file=<name>/`; the two folder levels become columns.

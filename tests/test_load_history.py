@@ -6,9 +6,10 @@ import datetime
 import tempfile
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
-from callsift.operators import history
+from callsift.operators import constraints, history
 from callsift.plans import loading
 from callsift.schemas import scored_struct
 
@@ -53,6 +54,44 @@ def test_load_refuses_violating_batch_and_keys_are_dense(spark):
     assert spark.table(wh.table("cdr_activity")).count() == 3
 
 
+def _keys(spark, wh):
+    rows = spark.table(wh.table("cdr_details")).groupBy("load_date").agg(F.sort_array(F.collect_list("cdr_id")).alias("k")).collect()
+    return {r["load_date"].day: r["k"] for r in rows}
+
+
+def test_reloaded_date_takes_back_its_keys(spark):
+    first = [("CDR_Processed_1_2024-03-01.csv", p, "High", 1.0) for p in ("1", "2")]
+    second = [("CDR_Processed_1_2024-03-02.csv", p, "Low", 1.0) for p in ("3", "4")]
+    wh = _warehouse()
+    loading.load_batches(spark, _scored(spark, first + second), wh)
+    loading.load_batches(spark, _scored(spark, first), wh)
+    assert _keys(spark, wh) == {1: [1, 2], 2: [3, 4]}
+    more = [*first, ("CDR_Processed_2_2024-03-01.csv", "5", None, None)]
+    with pytest.raises(loading.KeyRangeConflict):
+        loading.load_batches(spark, _scored(spark, more), wh)
+    assert _keys(spark, wh) == {1: [1, 2], 2: [3, 4]}
+    loading.load_batches(spark, _scored(spark, more + second), wh)
+    assert _keys(spark, wh) == {1: [1, 2, 3], 2: [4, 5]}
+    preview = loading.preview_facts(spark, wh, 2).collect()
+    assert sorted((r["table_name"], r["cdr_id"]) for r in preview) == [
+        (t, k) for t in ("cdr_activity", "cdr_details", "cdr_fraud_analysis") for k in (1, 2)
+    ]
+
+
+def test_violations_stop_a_load(spark):
+    wh = _warehouse()
+    with pytest.raises(constraints.ConstraintViolation):
+        loading.load_batches(spark, _scored(spark, [("undated.csv", "1", "Low", 1.0)]), wh)
+    run = loading.load_batches(spark, _scored(spark, [("P_2024-03-01.csv", "1", "Severe", 1.0)]), wh)
+    with pytest.raises(constraints.ConstraintViolation):
+        run.require_all()
+    ledger = wh.table("audit_processedfiles_log")
+    spark.sql(f"INSERT INTO {ledger} VALUES ('twice.csv', 1, NULL), ('twice.csv', 1, NULL)")
+    with pytest.raises(constraints.ConstraintViolation):
+        loading.load_batches(spark, _scored(spark, [("P_2024-03-01.csv", "1", "Low", 1.0)]), wh)
+    assert spark.table(wh.table("cdr_details")).count() == 0
+
+
 def test_history_merge_is_idempotent(spark):
     states = [("2024-03-01", "Low"), ("2024-03-02", "Low"), ("2024-03-03", "High"), ("2024-03-05", "Low")]
     hist = spark.createDataFrame([], history.HISTORY_SCHEMA)
