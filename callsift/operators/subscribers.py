@@ -8,11 +8,11 @@ then run over at most one row per phone and day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callsift.functions.rules import any_flag
-from callsift.schemas import CALLS_COLUMNS, MINUTES_COLUMNS
+from callsift.schemas import CALLS_COLUMNS, DATA_COLUMNS, MINUTES_COLUMNS
 
 
 def with_phone(scored: DataFrame) -> DataFrame:
@@ -133,3 +133,43 @@ def phone_day_totals(scored: DataFrame) -> DataFrame:
     return with_phone(scored).groupBy("phone_number", "batch_date").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("total_charge").alias("total_charge")
     )
+
+
+def subscriber_number(phone: Column) -> Column:
+    """The digits of a phone text without outer white space and one leading '+1' or '00'; NULL unless
+    there are 1 to 15 of them."""
+    bare = F.regexp_replace(F.regexp_replace(phone, r"^\s+|\s+$", ""), r"^(\+1|00)", "")
+    digits = F.regexp_replace(bare, "[^0-9]", "")
+    return F.when(F.length(digits).between(1, 15), digits)
+
+
+def subscriber_profiles(processed: DataFrame) -> DataFrame:
+    """One row per subscriber, all spellings of its phone number taken together.
+
+    A record that came in several files or spellings on one day counts once.  Rows are reduced to
+    subscriber-days before they are grouped by subscriber, so a number with very many rows is not one
+    task's work."""
+    known = processed.withColumn("subscriber", subscriber_number(F.col("phone_number"))).where("subscriber is not null")
+    measures = [c for c in DATA_COLUMNS if c != "phone_number"]
+    days = (
+        known.dropDuplicates(["batch_date", "subscriber", *measures])
+        .groupBy("subscriber", "batch_date")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.max(any_flag()).alias("flagged"),
+            F.max(F.coalesce("is_fraud", F.lit(False))).alias("fraud"),
+            F.sum("total_charge").alias("total_charge"),
+        )
+    )
+    spellings = known.select("subscriber", "phone_number").distinct().groupBy("subscriber").agg(F.count(F.lit(1)).alias("spellings"))
+    profiles = days.groupBy("subscriber").agg(
+        F.sum("rows").alias("rows"),
+        F.min("batch_date").alias("first_seen"),
+        F.max("batch_date").alias("last_seen"),
+        F.count(F.lit(1)).alias("days_seen"),
+        F.count_if("flagged").alias("flagged_days"),
+        F.count_if("fraud").alias("fraud_days"),
+        F.sum("total_charge").alias("total_charge"),
+    )
+    joined = spellings.join(profiles, "subscriber")
+    return joined.select("subscriber", "spellings", *[c for c in profiles.columns if c != "subscriber"])

@@ -92,8 +92,11 @@ FROM files LEFT JOIN per_file USING (source_path)
 
 
 def processed_names(spark: SparkSession, root: str) -> DataFrame:
-    """Processed-file names of the '*.csv' files holding at least one usage row."""
-    files = tables.usage_rows(spark, root).select("source_path", "batch_date").distinct()
+    """Processed-file names of the '*.csv' files holding at least one usage row.
+
+    A file belongs to the date of its folder, whatever dates its rows carry."""
+    folder = F.to_date(F.element_at(F.split("source_path", "/"), -2))
+    files = tables.usage_rows(spark, root).select("source_path", folder.alias("batch_date")).distinct()
     return landing.processed_file_names(files)
 
 
@@ -105,7 +108,8 @@ PROCESSED_FILE_NAME_SQL = """
 SELECT source_path, batch_date,
        'CDR_Processed_' || CAST(row_number() OVER (PARTITION BY batch_date ORDER BY source_path) AS VARCHAR)
        || '_' || strftime(batch_date, '%Y-%m-%d') || '.csv' AS processed_file
-FROM (SELECT DISTINCT source_path, batch_date FROM usage_rows WHERE source_path LIKE '%.csv')
+FROM (SELECT DISTINCT source_path, CAST(string_split(source_path, '/')[-2] AS DATE) AS batch_date
+      FROM usage_rows WHERE source_path LIKE '%.csv')
 """
 
 

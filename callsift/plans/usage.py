@@ -504,3 +504,25 @@ SELECT * FROM (
   FROM usage_rows
 ) WHERE len(reasons) > 0
 """
+
+
+def subscriber_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """One fraud profile per subscriber across all spellings of its phone number."""
+    return subscribers.subscriber_profiles(processed_usage(spark, root))
+
+
+SUBSCRIBER_PROFILES_SQL = f"""
+WITH known AS (
+  SELECT *, regexp_replace(regexp_replace(regexp_replace(phone_number, '^\\s+|\\s+$', '', 'g'), '^(\\+1|00)', ''),
+                           '[^0-9]', '', 'g') AS subscriber
+  FROM ({PROCESSED_ROWS_SQL})
+), once AS (
+  SELECT DISTINCT * EXCLUDE (phone_number, source_path) FROM known WHERE length(subscriber) BETWEEN 1 AND 15
+), names AS (SELECT subscriber, count(DISTINCT phone_number) AS spellings FROM known GROUP BY subscriber)
+SELECT subscriber, any_value(spellings) AS spellings, count(*) AS rows, min(batch_date) AS first_seen,
+       max(batch_date) AS last_seen, count(DISTINCT batch_date) AS days_seen,
+       count(DISTINCT batch_date) FILTER (WHERE high_frequency OR short_intl_calls OR high_custserv_calls OR high_total_charge)
+         AS flagged_days,
+       count(DISTINCT batch_date) FILTER (WHERE is_fraud) AS fraud_days, sum(total_charge) AS total_charge
+FROM once JOIN names USING (subscriber) GROUP BY subscriber
+"""
