@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Callable, Iterator
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +33,9 @@ _U = np.uint64
 _TOKEN_BITS = 48
 _QUERIES_PER_TASK = 20_000
 _PROBED = 256
+_MERGED = 8
+# How much a probe of a long list costs against merging it; higher values leave fewer lists to probe.
+_PROBE_COST = 0.3
 
 
 def shingle_sets(piece: Slice, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -141,6 +143,19 @@ def _set_sizes(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
     return run
 
 
+def merge_lists(lists: list[np.ndarray]) -> np.ndarray:
+    """All entries of sorted lists in order; a heap gives the shortest lists to merge next."""
+    heap = [(len(one), i, one) for i, one in enumerate(lists)]
+    heapq.heapify(heap)
+    made = len(heap)
+    while len(heap) > 1:
+        runs = [heapq.heappop(heap)[2] for _ in range(min(_MERGED, len(heap)))]
+        run = np.sort(np.concatenate(runs), kind="stable")
+        heapq.heappush(heap, (len(run), made, run))
+        made += 1
+    return heap[0][2]
+
+
 class InvertedIndex:
     """Inverted lists over some sets, searched for sets that share enough tokens with a query."""
 
@@ -167,13 +182,16 @@ class InvertedIndex:
             return []
         length = self.end[hit] - self.begin[hit]
         hit = hit[np.argsort(length, kind="stable")]
-        n_long = min(need - 1, int(need / (0.01 * np.log2(length.max() + 1) + 1)))
+        n_long = min(need - 1, int(need / (_PROBE_COST * np.log2(length.max() + 1) + 1)))
         short, long = hit[: len(hit) - n_long], hit[len(hit) - n_long :]
-        merged = heapq.merge(*(self.owner[self.begin[i] : self.end[i]].tolist() for i in short))
-        able = [(doc, n) for doc, group in groupby(merged) if (n := len(list(group))) + n_long >= need]
+        merged = merge_lists([self.owner[self.begin[i] : self.end[i]] for i in short])
+        first = np.flatnonzero(np.r_[True, merged[1:] != merged[:-1]])
+        counts = np.diff(np.r_[first, len(merged)])
+        able = counts + n_long >= need
+        docs, counts = merged[first[able]], counts[able]
         found = []
-        for at in range(0, len(able), _PROBED):
-            doc, shared = np.array(able[at : at + _PROBED]).T
+        for at in range(0, len(docs), _PROBED):
+            doc, shared = docs[at : at + _PROBED], counts[at : at + _PROBED]
             probes = long * len(self.ids) + doc[:, None]
             spot = np.minimum(np.searchsorted(self.postings, probes), len(self.postings) - 1)
             shared = shared + (self.postings[spot] == probes).sum(1)
