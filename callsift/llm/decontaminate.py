@@ -179,6 +179,17 @@ def judge(item: list[int], text: list[int]) -> tuple[float, float, bool]:
     return shared, answer, shared >= SHARED or (shared >= SHARED_WITH_ANSWER and answer >= ANSWER)
 
 
+def regions(places: list[int], length: int) -> Iterator[tuple[int, int]]:
+    """First and last place of each run of sorted places that spans at most half an item's length."""
+    first = last = places[0]
+    for place in places:
+        if place - first > length // 2:
+            yield first, last
+            first = place
+        last = place
+    yield first, last
+
+
 def _scan(space: Space) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         squares = space.weights**2
@@ -206,9 +217,9 @@ def _scan(space: Space) -> Callable[[Batches], Batches]:
                 for (doc, item), (cosine, places) in best.items():
                     item_id, sequence = space.items[item]
                     verdicts = []
-                    for place in sorted(set(places))[:: max(1, len(sequence) // STRIDE)]:
-                        low = max(bounds[doc], place - len(sequence))
-                        high = min(bounds[doc + 1], place + WIDTH + len(sequence))
+                    for start, stop in regions(sorted(set(places)), len(sequence)):
+                        low = max(bounds[doc], start - len(sequence))
+                        high = min(bounds[doc + 1], stop + WIDTH + len(sequence))
                         verdicts.append(judge(sequence, found.hash[low:high].tolist()))
                     shared, answer, leak = max(verdicts, key=lambda v: (v[2], v[0]))
                     if leak:

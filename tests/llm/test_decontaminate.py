@@ -48,3 +48,19 @@ def test_paraphrases_and_odd_rows(spark):
     assert {(r.doc_id, r.item_id) for r in find_leaks(texts, bench).collect()} == {(0, 0), (1, 1), (2, 2)}
     assert find_leaks(texts, bench.where("item_id > 5")).count() == 0
     assert find_leaks(texts.limit(0), bench).count() == 0
+
+
+def test_paraphrase_after_a_stray_quote(spark):
+    """A few words of an item early in a text do not hide the paraphrase that follows much later."""
+    # Texts made up for the test.
+    rng = random.Random(4)
+    pool = [f"word{i}" for i in range(3000)]
+    items = [[rng.choice(pool) for _ in range(160)] for _ in range(12)]
+    docs = []
+    for item in items:
+        around = [[rng.choice(pool) for _ in range(400)] for _ in range(3)]
+        changed = [f"new{rng.randrange(3000)}" for _ in range(50)] + item[50:]
+        docs.append(" ".join([*around[0], *item[40:56], *around[1], *changed, *around[2]]))
+    texts = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(texts, bench).collect()} == {(i, i) for i in range(len(items))}
