@@ -2,9 +2,11 @@
 
 The standard library's streaming parser turns a page into blocks.  Each block's ratio of text to
 tags is smoothed over its neighbours with a Gaussian, and a threshold between the dense and the
-sparse cluster picks content blocks.  The region is the innermost element that holds most of their
-text; all its blocks belong to the article, short ones too, save those in menus, headers, footers,
-asides, forms, notices, adverts and comments, which are known by element, role or class name.
+sparse cluster picks content blocks.  The innermost element that holds most of their text shows where
+the article is.  The region is the whole article or main element around it, or on pages without one the
+innermost element that holds all content blocks.  All its blocks belong to the article, short ones too,
+save those in menus, headers, footers, asides, forms, notices, adverts and comments, which are known by
+element, role or class name.
 
 Defined cases: null, empty or tag-only pages have an empty text; unclosed elements end with their
 parent; a page without markup is one block.
@@ -80,6 +82,7 @@ class BlockParser(HTMLParser):
         self.open: list[tuple[str, int, bool]] = []  # tag, number, whether it is or lies in furniture
         self.pieces: list[str] = []
         self.tags = self.number = 0
+        self.articles: dict[int, str] = {}  # tags of the article and main elements by number
 
     def end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
@@ -105,6 +108,8 @@ class BlockParser(HTMLParser):
             if inside and not hidden:
                 self.end_block()
             self.number += 1
+            if tag in ("article", "main"):
+                self.articles[self.number] = tag
             self.open.append((tag, self.number, inside))
 
     def close_implied(self, tag: str) -> None:
@@ -165,13 +170,26 @@ def main_text(html: str) -> str:
         return ""
     lengths = np.array([len(text) for text, _, _ in blocks])
     dense = dense_blocks(lengths, np.array([tags for _, tags, _ in blocks]))
+    region = article_region([path for _, _, path in np_select(blocks, dense)], lengths[dense].tolist(), parser.articles)
+    return "\n".join(text for text, _, path in blocks if region is None or region in path)
+
+
+def article_region(paths: list[tuple[int, ...]], lengths: list[int], articles: dict[int, str]) -> int | None:
+    """Element that holds the article, from the elements around each dense block; None for the whole page."""
     held: dict[int, int] = {}
-    for (_, _, path), length in zip(np_select(blocks, dense), lengths[dense].tolist(), strict=True):
+    for path, length in zip(paths, lengths, strict=True):
         for element in path:
             held[element] = held.get(element, 0) + length
-    most = REGION_SHARE * lengths[dense].sum()
-    region = max((element for element, length in held.items() if length >= most), default=None)
-    return "\n".join(text for text, _, path in blocks if region is None or region in path)
+    total = sum(lengths)
+    centre = max((element for element, length in held.items() if length >= REGION_SHARE * total), default=None)
+    if centre is None:
+        return None
+    around = next(path[: path.index(centre) + 1] for path in paths if centre in path)
+    for tag in ("article", "main"):
+        for element in around:
+            if articles.get(element) == tag:
+                return element
+    return max((element for element in around if held[element] == total), default=None)
 
 
 def np_select(items: list, chosen: np.ndarray) -> list:

@@ -20,6 +20,14 @@ PAGES = {
         f"T\n{LONG}",
     ),
     "cookie notice first": (f"<div role='dialog'>{LONG}{LONG}</div><article><p>{LONG}</p></article>", LONG),
+    "large element in an article": (
+        f"<main><p>Other</p><article><h1>Silt</h1><p>{LONG}</p><section><p>{LONG} {LONG}</p><p>{LONG} {LONG}</p></section><p>End.</p></article></main>",
+        f"Silt\n{LONG}\n{LONG} {LONG}\n{LONG} {LONG}\nEnd.",
+    ),
+    "large element without an article": (
+        f"<body><div><h1>Silt</h1><p>{LONG}</p><div><p>{LONG} {LONG}</p><p>{LONG} {LONG}</p></div><p>{LONG}</p></div><div><a>x</a></div></body>",
+        f"Silt\n{LONG}\n{LONG} {LONG}\n{LONG} {LONG}\n{LONG}",
+    ),
     "no markup": ("just  some\ttext", "just some text"),
     "empty": ("", ""),
     "only tags": ("<html><body><nav>x</nav><img src=a></body></html>", ""),
