@@ -6,7 +6,8 @@ sparse cluster picks content blocks.  The innermost element that holds most of t
 the article is.  The region is the whole article or main element around it, or on pages without one the
 innermost element that holds all content blocks.  All its blocks belong to the article, short ones too,
 save those in menus, headers, footers, asides, forms, notices, adverts and comments, which are known by
-element, role or class name.
+element, role or class name.  A class name or id alone does not rule out an element that holds the page's
+main element or most of its dense text: such names often tell what lies beside the article in a wrapper.
 
 Defined cases: null, empty or tag-only pages have an empty text; unclosed elements end with their
 parent; a page without markup is one block.
@@ -45,26 +46,26 @@ FURNITURE = frozenset(
     "replies sidebar menu nav navbar navigation breadcrumb breadcrumbs pagination pager share sharing social related "
     "recommended footer masthead topbar toolbar popup modal overlay widget widgets skip".split()
 )
+#: Those of furniture that can have more text than the article.
+WORDY = frozenset("ad ads advert adverts advertisement advertising adsense comment comments disqus respond replies cookie cookies consent gdpr".split())
 #: Roles of page furniture.
 FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alertdialog alert menu menubar".split())
 _NAME_PARTS = re.compile(r"[a-z]+")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_BESIDE = re.compile(r"(?<![a-z])(has|with|without|no)[-_][\w-]*")
 _CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 SMOOTHING = np.exp(-0.5 * np.arange(-3, 4) ** 2 / 1.5**2)
 REGION_SHARE = 0.7
 
 
 def is_furniture(tag: str, attributes: list[tuple[str, str | None]], in_article: bool) -> bool:
-    """Whether an element holds something other than article text."""
+    """Whether an element's tag, role or style says that it holds something other than article text."""
     if tag in SKIPPED or (tag == "header" and not in_article):
         return True
     if tag in ("html", "body", "article", "main"):
         return False
     for name, value in attributes:
-        if name in ("class", "id") and value:
-            if not FURNITURE.isdisjoint(_NAME_PARTS.findall(_CAMEL.sub(" ", value).lower())):
-                return True
-        elif name == "role" and value and value.lower() in FURNITURE_ROLES:
+        if name == "role" and value and value.lower() in FURNITURE_ROLES:
             return True
         elif name == "hidden" or (name == "aria-hidden" and value == "true"):
             return True
@@ -73,6 +74,17 @@ def is_furniture(tag: str, attributes: list[tuple[str, str | None]], in_article:
     return False
 
 
+def furniture_names(tag: str, attributes: list[tuple[str, str | None]]) -> set[str]:
+    """Words for page furniture in an element's class names and id, save those after has-, with- or no-."""
+    if tag in ("html", "body", "article", "main"):
+        return set()
+    found: set[str] = set()
+    for name, value in attributes:
+        if name in ("class", "id") and value:
+            found |= FURNITURE.intersection(_NAME_PARTS.findall(_BESIDE.sub(" ", _CAMEL.sub("-", value).lower())))
+    return found
+
+
 class BlockParser(HTMLParser):
     """Collects blocks of text: the text, how many tags it has, and the elements around it."""
 
@@ -83,11 +95,13 @@ class BlockParser(HTMLParser):
         self.pieces: list[str] = []
         self.tags = self.number = 0
         self.articles: dict[int, str] = {}  # tags of the article and main elements by number
+        self.named: dict[int, set[str]] = {}  # furniture words of the elements that have any
+        self.wrappers: set[int] = set()  # those of them around a main element
 
     def end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
-            path = tuple(number for tag, number, _ in self.open if tag in CONTAINERS)
+            path = tuple(number for tag, number, _ in self.open if tag in CONTAINERS or number in self.named)
             self.blocks.append((text, self.tags, path))
         self.pieces, self.tags = [], 0
 
@@ -105,9 +119,14 @@ class BlockParser(HTMLParser):
             hidden = bool(self.open) and self.open[-1][2]
             in_article = any(t in ("article", "main") for t, _, _ in self.open)
             inside = hidden or is_furniture(tag, attrs, in_article)
-            if inside and not hidden:
+            names = set() if inside else furniture_names(tag, attrs)
+            if names or (inside and not hidden):
                 self.end_block()
             self.number += 1
+            if names:
+                self.named[self.number] = names
+            if tag == "main" and not inside:
+                self.wrappers.update(number for _, number, _ in self.open if number in self.named)
             if tag in ("article", "main"):
                 self.articles[self.number] = tag
             self.open.append((tag, self.number, inside))
@@ -132,6 +151,8 @@ class BlockParser(HTMLParser):
         self.tags += 1
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
+                if any(number in self.named for _, number, _ in self.open[i:]):
+                    self.end_block()
                 del self.open[i:]
                 return
             if self.open[i][0] in CONTAINERS and tag not in CONTAINERS and tag not in SKIPPED:
@@ -159,13 +180,44 @@ def dense_blocks(lengths: np.ndarray, tags: np.ndarray) -> np.ndarray:
     return smooth >= threshold
 
 
+def without_furniture(parser: BlockParser) -> list[tuple[str, int, tuple[int, ...]]]:
+    """Blocks outside the elements whose names mark them as furniture, wrappers of the article excepted.
+
+    From the element with the most dense text on, one is a wrapper if it has more of it than all that is
+    kept outside.  Adverts, comments and notices can be long, so they have to hold all text there is, or an
+    article with more dense text than the rest; so does any element beside an article."""
+    blocks, named = parser.blocks, parser.named
+    if not any(element in named for _, _, path in blocks for element in path):
+        return blocks
+    lengths = np.array([len(text) for text, _, _ in blocks])
+    lengths = np.where(dense_blocks(lengths, np.array([tags for _, tags, _ in blocks])), lengths, 0).tolist()
+    held: dict[int, int] = {}
+    marks = []
+    for (_, _, path), length in zip(blocks, lengths, strict=True):
+        marks.append({element for element in path if element in named})
+        for element in path:
+            held[element] = held.get(element, 0) + length
+    wrappers = set(parser.wrappers)
+    for element in sorted(named.keys() & held.keys(), key=lambda e: (-held[e], e)):
+        outside = sum(length for mark, length in zip(marks, lengths, strict=True) if element not in mark and mark <= wrappers)
+        if held[element] <= outside:
+            break
+        within = {e for _, _, path in blocks if element in path for e in path}
+        others = [path for (_, _, path), mark in zip(blocks, marks, strict=True) if element not in mark and mark <= wrappers]
+        beside = any(e in parser.articles and e not in within for path in others for e in path)
+        inner = max((held[e] for e in within if e > element and e in parser.articles), default=0)
+        if not others or inner > outside or not (beside or named[element] & WORDY):
+            wrappers.add(element)
+    return [block for block, mark in zip(blocks, marks, strict=True) if mark <= wrappers]
+
+
 def main_text(html: str) -> str:
     """Article text of a page, one line per block."""
     parser = BlockParser()
     parser.feed(html)
     parser.close()
     parser.end_block()
-    blocks = parser.blocks
+    blocks = without_furniture(parser)
     if not blocks:
         return ""
     lengths = np.array([len(text) for text, _, _ in blocks])

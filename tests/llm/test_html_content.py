@@ -28,6 +28,18 @@ PAGES = {
         f"<body><div><h1>Silt</h1><p>{LONG}</p><div><p>{LONG} {LONG}</p><p>{LONG} {LONG}</p></div><p>{LONG}</p></div><div><a>x</a></div></body>",
         f"Silt\n{LONG}\n{LONG} {LONG}\n{LONG} {LONG}\n{LONG}",
     ),
+    "wrapper named after what lies beside": (
+        f"<div class='content has-sidebar'><div id='page-with-menu'><article><p>{LONG}</p></article></div></div><div class='sidebar'>{LONG}</div>",
+        LONG,
+    ),
+    "wrapper with a furniture name": (
+        f"<div id='sidebar-left'><h1>Silt</h1><p>{LONG} {LONG}</p><p>{LONG}</p><div class='share'>Share this</div>"
+        f"<div class='comments'><article>{LONG}</article></div></div><p>{LONG}</p>",
+        f"Silt\n{LONG} {LONG}\n{LONG}\n{LONG}",
+    ),
+    "main in a wrapper with a furniture name": (f"<div class='menu-open'><main><p>{LONG}</p></main></div><p>{LONG} {LONG}</p>", f"{LONG}\n{LONG} {LONG}"),
+    "promotion longer than the article": (f"<div class='promo'>{LONG} {LONG}</div><article><h1>Silt</h1><p>Short.</p></article>", "Silt\nShort."),
+    "comments longer than the text": (f"<div><p>{LONG}</p></div><div id='comments'><p>{LONG} {LONG}</p><p>{LONG} {LONG}</p></div>", LONG),
     "no markup": ("just  some\ttext", "just some text"),
     "empty": ("", ""),
     "only tags": ("<html><body><nav>x</nav><img src=a></body></html>", ""),
