@@ -29,8 +29,8 @@ WIDTH = 16
 STRIDE = 8
 RANK = 96
 BATCH_ITEMS = 2000
-KNOWN_SHARE = 0.4
-COSINE = 0.6
+KNOWN_SHARE = 0.25
+COSINE = 0.5
 SHARED, SHARED_WITH_ANSWER, ANSWER = 0.75, 0.55, 0.5
 _SPARE = 10
 

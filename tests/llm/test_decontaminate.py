@@ -64,3 +64,26 @@ def test_paraphrase_after_a_stray_quote(spark):
     texts = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
     bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in find_leaks(texts, bench).collect()} == {(i, i) for i in range(len(items))}
+
+
+def test_short_paraphrases(spark):
+    """Short items with a fifth of their words replaced are found wherever windows fall on them."""
+    # Texts made up for the test.
+    rng = random.Random(12)
+    pool, common = [f"word{i}" for i in range(4000)], [f"the{i}" for i in range(40)]
+
+    def text(n: int) -> list[str]:
+        return [rng.choice(common if rng.random() < 0.4 else pool) for _ in range(n)]
+
+    items = [text(rng.randrange(15, 23)) for _ in range(200)]
+    docs = []
+    for i, item in enumerate(items):
+        for offset in range(8):
+            replaced = set(rng.sample(range(len(item)), len(item) // 5))
+            changed = [f"new{rng.randrange(9000)}" if k in replaced else w for k, w in enumerate(item)]
+            docs.append((i * 8 + offset, " ".join([*text(80 + offset), *changed, *text(80)])))
+    texts = spark.createDataFrame(docs, "doc_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_leaks(texts, bench).collect()}
+    missed = [doc for doc, _ in docs if (doc, doc // 8) not in found]
+    assert len(missed) <= 0.001 * len(docs), missed
