@@ -44,8 +44,8 @@ def common_subsequence(a: list[int], b: list[int]) -> int:
         places[x] = places.get(x, 0) | 1 << i
     full = (1 << len(a)) - 1
     state = full
-    for x in b:
-        hit = state & places.get(x, 0)
+    for x in filter(places.__contains__, b):
+        hit = state & places[x]
         state = ((state + hit) | (state - hit)) & full
     return len(a) - state.bit_count()
 
@@ -179,6 +179,11 @@ def judge(item: list[int], text: list[int]) -> tuple[float, float, bool]:
     return shared, answer, shared >= SHARED or (shared >= SHARED_WITH_ANSWER and answer >= ANSWER)
 
 
+def may_hold(item: list[int], text: list[int]) -> bool:
+    """Whether enough of the item's words occur in the text, in any order, for a leak."""
+    return sum(map(set(text).__contains__, item)) / len(item) >= min(SHARED, SHARED_WITH_ANSWER)
+
+
 def regions(places: list[int], length: int) -> Iterator[tuple[int, int]]:
     """First and last place of each run of sorted places that spans at most half an item's length."""
     first = last = places[0]
@@ -220,8 +225,10 @@ def _scan(space: Space) -> Callable[[Batches], Batches]:
                     for start, stop in regions(sorted(set(places)), len(sequence)):
                         low = max(bounds[doc], start - len(sequence))
                         high = min(bounds[doc + 1], stop + WIDTH + len(sequence))
-                        verdicts.append(judge(sequence, found.hash[low:high].tolist()))
-                    shared, answer, leak = max(verdicts, key=lambda v: (v[2], v[0]))
+                        text = found.hash[low:high].tolist()
+                        if may_hold(sequence, text):
+                            verdicts.append(judge(sequence, text))
+                    shared, answer, leak = max(verdicts, key=lambda v: (v[2], v[0]), default=(0.0, 0.0, False))
                     if leak:
                         out.append((ids[piece.first + doc], item_id, cosine, shared, answer))
             columns = list(zip(*out, strict=True)) if out else [()] * 5
