@@ -171,32 +171,53 @@ def _extensions(trie: Trie, whole: bool) -> Callable:
 
 
 def _occurrences(trie: Trie) -> Callable:
-    """Count the accepting states that all positions of a task's texts reach."""
+    """Count the accepting states that all positions of a task's texts reach, as one array."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(trie.keys) + 1, np.int64)
+        total = np.zeros(len(trie.keys) + 1)
         for _, _, found in _positions(batches):
             for _, state in trie.walk(found):
                 total += np.bincount(trie.phrase[state] + 1, minlength=len(total))
-        seen = np.flatnonzero(total[1:])
-        yield pa.RecordBatch.from_arrays([trie.keys[seen], total[1:][seen]], ["key", "a"])
+        yield pa.RecordBatch.from_arrays([pa.array([total[1:].tobytes()])], ["sums"])
 
     return count
 
 
-def _over_tries(texts: DataFrame, phrases: DataFrame, job: Callable, kinds: str, limit: int) -> DataFrame:
-    """Run job(trie) over the texts for tries that together hold all phrases (key, words)."""
+def _tries(phrases: DataFrame, limit: int) -> Iterator[Trie]:
+    """Tries that together hold all phrases (key, words), built one at a time."""
     tries = -(-phrases.count() // limit)
-    results = []
     for number in range(tries):
         part = phrases.where(F.pmod("key", F.lit(tries)) == number).select("key", "words").toArrow()
-        words = part.column("words").combine_chunks()
-        lists = np.split(words.flatten().to_numpy(), np.cumsum(words.value_lengths().to_numpy())[:-1])
-        shared = texts.sparkSession.sparkContext.broadcast(Trie(lists, part.column("key").to_numpy()))
-        counts = texts.mapInArrow(lambda batches, shared=shared: job(shared.value)(batches), kinds)
-        results.append(frames.staged(counts.groupBy(*counts.columns[:-1]).agg(F.sum(counts.columns[-1]).alias(counts.columns[-1])), "trie"))
-        shared.unpersist()
-    return reduce(DataFrame.union, results)
+        if part.num_rows:
+            words = part.column("words").combine_chunks()
+            lists = np.split(words.flatten().to_numpy(), np.cumsum(words.value_lengths().to_numpy())[:-1])
+            yield Trie(lists, part.column("key").to_numpy())
+
+
+def _over_texts(texts: DataFrame, trie: Trie, job: Callable, kinds: str) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast(trie)
+    return texts.mapInArrow(lambda batches: job(shared.value)(batches), kinds)
+
+
+def extended_phrases(texts: DataFrame, phrases: DataFrame, least: int, limit: int) -> DataFrame:
+    """(prefix, next, n) for each of the phrases and each word that follows it `least` times."""
+    whole = phrases.count() <= limit
+    parts = []
+    for trie in _tries(phrases, limit):
+        found = _over_texts(texts, trie, lambda trie: _extensions(trie, whole), "prefix long, next long, n long")
+        parts.append(frames.staged(found.groupBy("prefix", "next").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "longer"))
+    return reduce(DataFrame.union, parts)
+
+
+def phrase_counts(texts: DataFrame, phrases: DataFrame, limit: int) -> DataFrame:
+    """(key, a): how often each of the phrases occurs."""
+    parts = []
+    for trie in _tries(phrases, limit):
+        # Whole numbers up to 2**53 stay exact as doubles.
+        a = frames.sum_arrays(_over_texts(texts, trie, _occurrences, "sums binary"), len(trie.keys)).astype(np.int64)
+        counts = texts.sparkSession.createDataFrame(pa.table({"key": trie.keys, "a": a}), "key long, a long")
+        parts.append(frames.staged(counts, "occurrences"))
+    return reduce(DataFrame.union, parts)
 
 
 def frequent_phrases(texts: DataFrame, least: int = LEAST_COUNT, longest: int = LONGEST, limit: int = MOST_PHRASES) -> tuple[DataFrame, DataFrame]:
@@ -211,10 +232,7 @@ def frequent_phrases(texts: DataFrame, least: int = LEAST_COUNT, longest: int =
     levels = [words.select("key", "lang", "phrase", F.array("key").alias("words"))]
     while len(levels) < longest and not levels[-1].isEmpty():
         last = levels[-1]
-        whole = last.count() <= limit
-        kinds = "prefix long, next long, n long"
-        longer = _over_tries(texts, last, lambda trie, whole=whole: _extensions(trie, whole), kinds, limit)
-        longer = longer.where(F.col("n") >= least).join(last.withColumnRenamed("key", "prefix"), "prefix")
+        longer = extended_phrases(texts, last, least, limit).join(last.withColumnRenamed("key", "prefix"), "prefix")
         named = longer.join(words.select(F.col("key").alias("next"), F.col("phrase").alias("word")), "next")
         grown = named.select(
             F.xxhash64("prefix", "next").alias("key"), "lang", F.concat_ws(" ", "phrase", "word").alias("phrase"), F.concat("words", F.array("next")).alias("words")
@@ -224,8 +242,7 @@ def frequent_phrases(texts: DataFrame, least: int = LEAST_COUNT, longest: int =
     phrases = reduce(DataFrame.union, levels[1:]) if len(levels) > 1 else levels[0].limit(0)
     if phrases.isEmpty():
         return single, totals
-    counts = _over_tries(texts, phrases, _occurrences, "key long, a long", limit)
-    several = phrases.join(counts, "key").select("lang", "phrase", F.size("words").alias("size"), "a")
+    several = phrases.join(phrase_counts(texts, phrases, limit), "key").select("lang", "phrase", F.size("words").alias("size"), "a")
     return frames.staged(single.union(several), "counts"), totals
 
 
