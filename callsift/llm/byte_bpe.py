@@ -34,11 +34,11 @@ from callsift.llm.text import slices
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 #: After a slice that leaves a task with more known pieces than this, it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 _BITS = 8
 _MASK = (1 << _BITS) - 1
 _SHORT = 100
-_SLICE_BYTES = 8_000_000
+_SLICE_BYTES = 4_000_000
 
 
 class RankQueue:
@@ -276,7 +276,8 @@ def decode_ids(df: DataFrame, vocabulary: Vocabulary, ids: str = "ids", decoded:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = {rank: token for token, rank in shared.value.ranks.items()}
         for batch in batches:
-            texts = [b"".join(map(tokens.__getitem__, row or ())) for row in batch.column(ids).to_pylist()]
+            # One row's ids at a time become Python numbers, which take ten times their room in Arrow.
+            texts = [b"".join(map(tokens.__getitem__, row.as_py() or ())) for row in batch.column(ids)]
             yield _replaced(batch, decoded, pa.array(texts, pa.binary()))
 
     return df.mapInArrow(decode, _with_column(df, decoded, "binary"))
