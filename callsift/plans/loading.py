@@ -115,27 +115,20 @@ def batch_violations(scored: DataFrame, with_rows: bool = False) -> DataFrame:
     )
 
 
-class KeyRangeConflict(Exception):
-    """Keys of later dates leave no room for the rows of the dates to load."""
-
-
 def key_before(spark: SparkSession, warehouse: Warehouse, rows: dict) -> int:
     """The key before the first one of a load of these dates (date to number of rows).
 
-    Keys are dense and rise with the dates.  Dates after all others follow the highest key.  Dates that
-    have later ones behind them fit only where they were: with as many rows as before, they take
-    back their own keys.  Otherwise later dates would need new keys, and the load is refused."""
+    The load goes right behind the dates before it, so dates loaded in order have dense, rising keys
+    and a reloaded date takes back its own.  Where keys of other dates are in the way, as with late
+    rows, the load goes behind the highest key instead.  Other dates always keep their keys."""
     if not rows:
         return 0
     details = spark.table(warehouse.table("cdr_details")).where(~F.col(LOAD_DATE).isin(*rows))
-    # One row per stored date.
+    # One row per stored date; the keys of a date lie together.
     others = details.groupBy(LOAD_DATE).agg(F.min(KEY).alias("low"), F.max(KEY).alias("high")).collect()
-    first = min(rows)
-    start = max((r["high"] for r in others if r[LOAD_DATE] < first), default=0)
-    later = min((r["low"] for r in others if r[LOAD_DATE] > first), default=None)
-    if later is not None and start + sum(rows.values()) != later - 1:
-        raise KeyRangeConflict(f"the number of rows from {first} on has changed: load it together with all later dates")
-    return start
+    start = max((r["high"] for r in others if r[LOAD_DATE] < min(rows)), default=0)
+    taken = any(r["high"] > start and r["low"] <= start + sum(rows.values()) for r in others)
+    return max(r["high"] for r in others) if taken else start
 
 
 def write_facts(keyed: DataFrame, warehouse: Warehouse) -> None:

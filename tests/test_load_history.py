@@ -59,7 +59,7 @@ def _keys(spark, wh):
     return {r["load_date"].day: r["k"] for r in rows}
 
 
-def test_reloaded_date_takes_back_its_keys(spark):
+def test_reloaded_and_late_rows_leave_other_keys_alone(spark):
     first = [("CDR_Processed_1_2024-03-01.csv", p, "High", 1.0) for p in ("1", "2")]
     second = [("CDR_Processed_1_2024-03-02.csv", p, "Low", 1.0) for p in ("3", "4")]
     wh = _warehouse()
@@ -67,9 +67,10 @@ def test_reloaded_date_takes_back_its_keys(spark):
     loading.load_batches(spark, _scored(spark, first), wh)
     assert _keys(spark, wh) == {1: [1, 2], 2: [3, 4]}
     more = [*first, ("CDR_Processed_2_2024-03-01.csv", "5", None, None)]
-    with pytest.raises(loading.KeyRangeConflict):
-        loading.load_batches(spark, _scored(spark, more), wh)
-    assert _keys(spark, wh) == {1: [1, 2], 2: [3, 4]}
+    loading.load_batches(spark, _scored(spark, more), wh)
+    assert _keys(spark, wh) == {1: [5, 6, 7], 2: [3, 4]}
+    loading.load_batches(spark, _scored(spark, second[:1]), wh)
+    assert _keys(spark, wh) == {1: [5, 6, 7], 2: [8]}
     loading.load_batches(spark, _scored(spark, more + second), wh)
     assert _keys(spark, wh) == {1: [1, 2, 3], 2: [4, 5]}
     preview = loading.preview_facts(spark, wh, 2).collect()
