@@ -35,6 +35,8 @@ BLOCKS = frozenset(
     "html body article main section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody tfoot tr td th "
     "blockquote pre figure figcaption header hr address fieldset details summary center hgroup".split()
 )
+#: Elements of the head; any other one ends it, as its end tag may be left out.
+IN_HEAD = frozenset("title meta link style script base noscript template".split())
 #: Block elements that a new paragraph does not close, and so can be the region of an article.
 CONTAINERS = frozenset("html body article main section div table tbody tr td ul ol dl blockquote figure header".split())
 #: Elements without an end tag.
@@ -106,6 +108,8 @@ class BlockParser(HTMLParser):
         self.pieces, self.tags = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open and self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self.open.pop()
         if tag in BLOCKS:
             self.end_block()
         self.tags += 1

@@ -19,6 +19,11 @@ PAGES = {
         f"<section id=comments><p>{LONG}</p></section></main>",
         f"T\n{LONG}",
     ),
+    "head without an end tag": (
+        f"<html><head><meta charset=utf-8><title lang=en>Silt - News</title><style>p {{}}</style><body><article><p>{LONG}</p></article></body></html>",
+        LONG,
+    ),
+    "neither head end nor body": (f"<head><title>Silt - News</title><script src=x></script><p>{LONG}</p>", LONG),
     "cookie notice first": (f"<div role='dialog'>{LONG}{LONG}</div><article><p>{LONG}</p></article>", LONG),
     "large element in an article": (
         f"<main><p>Other</p><article><h1>Silt</h1><p>{LONG}</p><section><p>{LONG} {LONG}</p><p>{LONG} {LONG}</p></section><p>End.</p></article></main>",
