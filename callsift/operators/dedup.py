@@ -9,7 +9,9 @@ compare exactly.  Partial aggregation runs before the shuffle, so repeated rows
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callsift.schemas import DATA_COLUMNS, FILE_COLUMNS
@@ -61,3 +63,24 @@ def cross_date_repeats(raw: DataFrame) -> DataFrame:
         )
         .where(F.col("dates") >= 2)
     )
+
+
+def with_fuller_rows(unique: DataFrame) -> DataFrame:
+    """Distinct usage rows with `covered`: another row of the file and phone number has the same
+    values wherever this one has any, and more of them.
+
+    Each row is also written down once for every set of filled columns that occurs under its number
+    and is smaller than its own, with the other columns emptied.  A row that meets such a copy of
+    another one is covered, so rows need not be compared in pairs.  Rows without a number never are."""
+    group = [*FILE_COLUMNS, "phone_number"]
+    cells = [c for c in DATA_COLUMNS if c != "phone_number"]
+    filled = reduce(Column.__add__, (F.col(c).isNotNull().cast("int") * (1 << i) for i, c in enumerate(cells)))
+    known = unique.where("phone_number is not null").withColumn("filled", filled)
+    gaps = known.where(F.col("filled") < (1 << len(cells)) - 1).groupBy(*group).agg(F.collect_set("filled").alias("gaps"))
+    smaller = F.filter("gaps", lambda g: (g != F.col("filled")) & (g.bitwiseAND(F.col("filled")) == g))
+    emptied = known.join(gaps, group).select(*group, *cells, F.explode(smaller).alias("gap"))
+    parts = [F.when(F.col("gap").bitwiseAND(1 << i) != 0, F.col(c)).alias(c) for i, c in enumerate(cells)]
+    copies = emptied.select(*group, *parts, F.lit(True).alias("copy"))
+    both = unique.select(*group, *cells, F.lit(False).alias("copy")).unionByName(copies)
+    met = both.groupBy(*group, *cells).agg(F.bool_and("copy").alias("only_copies"), F.bool_or("copy").alias("covered"))
+    return met.where("not only_copies").select(*ROW_KEY, "covered")
