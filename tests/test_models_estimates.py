@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import bisect
+import itertools
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from callsift.operators import models as operators
 from callsift.plans import estimates, models
 from callsift.plans.usage import processed_usage
 from callsift.sources.tables import read_table
@@ -67,6 +70,35 @@ def test_fraud_score_on_held_out_days(spark, sf01, k):
         assert sum((day, r["phone_number"]) in fraud_days for r in picked) >= 0.6 * k
 
 
+def test_tuned_thresholds_equal_search_of_all_choices(spark):
+    grid = {"day_calls": [90.0, 100.0], "custserv_calls": [3.0, 4.0, 5.0], "total_charge": [110.0, 120.0], "intl_calls": [6.0, 10.0]}
+    draw = random.Random(5)
+    spans = {"day_calls": (85, 105), "custserv_calls": (2, 7), "total_charge": (105, 125), "intl_calls": (4, 12), "intl_mins": (3, 7)}
+    rows = []
+    for _ in range(400):
+        row = {m: None if draw.random() < 0.05 else float(draw.randint(*ends)) for m, ends in spans.items()}
+        hint = (row["custserv_calls"] or 0) > 4 or (row["day_calls"] or 0) > 95
+        rows.append({**row, "is_fraud": None if draw.random() < 0.1 else draw.random() < (0.2 if hint else 0.7)})
+    frame = spark.createDataFrame([tuple(r.values()) for r in rows], ", ".join(f"{m} double" for m in spans) + ", is_fraud boolean")
+
+    def level_is_high(limits):
+        hf, hcs, htc = (F.col(m) > limits[m] for m in ("day_calls", "custserv_calls", "total_charge"))
+        sic = (F.col("intl_calls") > limits["intl_calls"]) & (F.col("intl_mins") < 5)
+        low, medium = hcs & ~hf & ~sic & ~htc, hf & htc & ~sic & ~hcs
+        return F.when(low | medium, 0).otherwise(1)
+
+    choices = [dict(zip(grid, at, strict=True)) for at in itertools.product(*grid.values())]
+    counted = frame.where("is_fraud is not null").groupBy("is_fraud").agg(F.count("*"), *(F.sum(level_is_high(c)) for c in choices))
+    by_label = {r[0]: r[1:] for r in counted.collect()}
+    scores = [by_label[True][i] / by_label[True][0] - by_label[False][i] / by_label[False][0] for i in range(1, len(choices) + 1)]
+    default, tuned = operators.tune_thresholds(operators.tuning_cells(frame, grid), grid)
+    assert tuned["youden_j"] == pytest.approx(max(scores)) and max(scores) > default["youden_j"]
+    for setting in (default, tuned):
+        at = choices.index({m: setting[f"{m}_threshold"] for m in grid})
+        assert setting["youden_j"] == pytest.approx(scores[at])
+        assert setting["high_rows"] == by_label[True][at + 1] + by_label[False][at + 1]
+
+
 def test_tuned_thresholds_do_not_lose(spark, sf001):
     rows = {r["setting"]: r for r in models.tune_flag_thresholds(spark, sf001).collect()}
     assert rows["tuned"]["youden_j"] >= rows["default"]["youden_j"]
