@@ -47,14 +47,19 @@ def _version(phone: Column, start: Column, end: Column, level: Column, current:
 
 
 def merge_risk_day(history: DataFrame, states: DataFrame, day: str) -> DataFrame:
-    """Merge one date's phone states (`phone_number`, `risk_level`) into the history.
+    """The whole history after one date's phone states (`phone_number`, `risk_level`)."""
+    is_current = F.col("is_current")
+    return history.where(~is_current).unionByName(risk_day_versions(history.where(is_current), states, day))
+
+
+def risk_day_versions(current: DataFrame, states: DataFrame, day: str) -> DataFrame:
+    """Current versions after one date's phone states, and those that the date closes.
 
     A phone's current version continues while its state stays the same; a different state closes
     it (valid_to = the day) and opens a new version.  Days already merged for a phone are ignored,
-    so a rerun of a date leaves the history unchanged."""
+    so a rerun of a date closes nothing and leaves the current versions unchanged."""
     d = F.lit(day).cast("date")
-    closed = history.where(~F.col("is_current"))
-    current = history.where(F.col("is_current")).alias("c")
+    current = current.alias("c")
     today = states.select("phone_number", F.col("risk_level").alias("s_level")).alias("s")
     j = current.join(today, "phone_number", "full_outer")
     phone = F.col("phone_number")
@@ -71,8 +76,7 @@ def merge_risk_day(history: DataFrame, states: DataFrame, day: str) -> DataFrame
         .when(F.col("c.risk_level") == F.col("s_level"), F.array(extend))
         .otherwise(F.array(close, open_new))
     )
-    merged = j.select(F.explode(rows).alias("v")).select("v.*")
-    return closed.unionByName(merged)
+    return j.select(F.explode(rows).alias("v")).select("v.*")
 
 
 def merge_latest_day(state: DataFrame, day_totals: DataFrame, day: str) -> DataFrame:

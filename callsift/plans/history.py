@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from callsift.operators import history, subscribers
 from callsift.plans.usage import PROCESSED_ROWS_SQL, processed_usage
@@ -29,12 +30,44 @@ def merge_dates_in_order(spark: SparkSession, state: DataFrame, per_day: DataFra
     return state
 
 
+def merge_risk_history(spark: SparkSession, states: DataFrame, base: str, merges: int = 0) -> int:
+    """Merge the dates of `states` (with `batch_date`) into the risk history stored under `base`.
+
+    `merges` is how many merges it holds already; the new number is returned.  Each merge is a folder of
+    its own with the current versions and those that it closed.  Closed versions are never read or
+    written again, so a merge costs as much as there are phones, however long the history is."""
+    for day in _dates(states):
+        current = stored_risk_versions(spark, base, merges).where("is_current")
+        today = states.where(F.col("batch_date") == F.lit(day).cast("date")).drop("batch_date")
+        versions = history.risk_day_versions(current, today, day)
+        versions.write.partitionBy("is_current").parquet(f"{base}/merge={merges + 1}")
+        merges += 1
+    return merges
+
+
+def stored_risk_versions(spark: SparkSession, base: str, merges: int) -> DataFrame:
+    """Versions that the last of `merges` merges wrote."""
+    if merges == 0:
+        return spark.createDataFrame([], history.HISTORY_SCHEMA)
+    stored = spark.read.schema(history.HISTORY_SCHEMA).parquet(f"{base}/merge={merges}")
+    return stored.select(*history.HISTORY_SCHEMA.names)
+
+
+def stored_risk_history(spark: SparkSession, base: str, merges: int) -> DataFrame:
+    """The whole history: versions closed by any merge, and the current ones of the last."""
+    if merges == 0:
+        return stored_risk_versions(spark, base, 0)
+    schema = T.StructType([*history.HISTORY_SCHEMA.fields, T.StructField("merge", T.IntegerType())])
+    kept = (~F.col("is_current") & (F.col("merge") <= merges)) | (F.col("merge") == merges)
+    return spark.read.schema(schema).parquet(base).where(kept).select(*history.HISTORY_SCHEMA.names)
+
+
 def risk_history_scd2(spark: SparkSession, root: str) -> DataFrame:
     states = subscribers.phone_day_state(processed_usage(spark, root)).cache()
-    start = spark.createDataFrame([], history.HISTORY_SCHEMA)
-    final = merge_dates_in_order(spark, start, states, history.merge_risk_day, work_dir(spark, "risk_history"))
+    base = work_dir(spark, "risk_history")
+    merges = merge_risk_history(spark, states, base)
     states.unpersist()
-    return final.drop("last_seen")
+    return stored_risk_history(spark, base, merges).drop("last_seen")
 
 
 RISK_HISTORY_SCD2_SQL = f"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import os
 import tempfile
 import uuid
 
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from callsift.operators import constraints, history
+from callsift.plans import history as plans
 from callsift.plans import loading
 from callsift.schemas import scored_struct
 
@@ -108,6 +110,25 @@ def test_history_merge_is_idempotent(spark):
     ]
 
 
+def test_stored_risk_history_keeps_closed_versions_once(spark):
+    base = os.path.join(tempfile.mkdtemp(prefix="run-risk-"), "history")
+    kinds = "batch_date date, phone_number string, risk_level string"
+    days = [("2024-03-01", "1", "Low"), ("2024-03-01", "2", "High"), ("2024-03-02", "1", "High"), ("2024-03-03", "2", "High")]
+    states = spark.createDataFrame(days, "batch_date string, phone_number string, risk_level string")
+    states = states.withColumn("batch_date", F.to_date("batch_date"))
+    merges = plans.merge_risk_history(spark, states, base)
+    want = [("1", "2024-03-01", "2024-03-02", "Low"), ("1", "2024-03-02", "None", "High"), ("2", "2024-03-01", "None", "High")]
+
+    def stored(upto):
+        return sorted((r[0], str(r[1]), str(r[2]), r[3]) for r in plans.stored_risk_history(spark, base, upto).collect())
+
+    assert merges == 3 and stored(merges) == want
+    assert plans.stored_risk_versions(spark, base, merges).where("not is_current").count() == 0
+    again = plans.merge_risk_history(spark, states, base, merges)
+    assert again == 6 and stored(again) == want
+    assert plans.merge_risk_history(spark, spark.createDataFrame([], kinds), base + "-none") == 0
+
+
 def test_latest_usage_merge_is_order_free(spark):
     days = {"2024-03-01": (2, 10.0), "2024-03-03": (1, None), "2024-03-02": (5, 3.0)}
 
