@@ -157,9 +157,9 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> Model:
     share = min(1.0, max_rows / max(1, known.count()))
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
-    sample = frames.staged(sample.coalesce(_FIT_TASKS), "labelled")
+    sample = frames.staged(sample, "labelled").coalesce(_FIT_TASKS)  # only after all tasks have read the documents
     vectors = np.zeros((1 << BUCKET_BITS, DIMENSIONS), np.float32)
-    for row in sample.select("text").coalesce(_FIT_TASKS).mapInArrow(_context, "sums binary").toLocalIterator():
+    for row in sample.select("text").mapInArrow(_context, "sums binary").toLocalIterator():
         vectors += np.frombuffer(row.sums, np.float32).reshape(vectors.shape)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-6
     rows = sample.mapInArrow(_features(vectors), "features binary, label int").toArrow()
