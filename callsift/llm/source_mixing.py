@@ -21,6 +21,7 @@ NEWTON_STEPS = 40
 MOST_COPIES = 2
 WEIGHTS = (5, 2, 1)
 _BINS = 256
+_RUN = 256
 
 
 def word_count(text: Column) -> Column:
@@ -60,9 +61,11 @@ def balanced_rate(source_size: Column, target: Column) -> Column:
 def size_copies(groups: DataFrame) -> DataFrame:
     """Copies to take of all documents of each (slot, size), for groups (slot, size, docs, rate).
 
-    A source has as many groups as its documents have different lengths."""
+    A source has as many groups as its documents have different lengths.  They are taken in runs, because
+    adding to an array copies it."""
     entry = F.struct("size", "docs", "rate")
-    start = F.struct(F.lit(0.0).alias("owed"), F.array().cast("array<struct<size:bigint,docs:bigint,copies:bigint>>").alias("out"))
+    run = "array<struct<size:bigint,docs:bigint,copies:bigint>>"
+    none, no_runs = F.array().cast(run), F.array().cast(f"array<{run}>")
 
     def take(state: Column, group: Column) -> Column:
         owed = state["owed"] + group["size"] * group["docs"] * group["rate"]
@@ -71,8 +74,17 @@ def size_copies(groups: DataFrame) -> DataFrame:
         taken = F.struct(group["size"].alias("size"), group["docs"].alias("docs"), copies.alias("copies"))
         return F.struct((owed - copies * group["size"]).alias("owed"), F.concat(state["out"], F.array(taken)).alias("out"))
 
-    sizes = F.sort_array(F.collect_list(entry), asc=False)
-    return groups.groupBy("slot").agg(F.aggregate(sizes, start, take)["out"].alias("out")).select("slot", F.inline("out"))
+    def take_run(state: Column, first: Column) -> Column:
+        begin = F.struct(state["owed"].alias("owed"), none.alias("out"))
+        done = F.aggregate(F.slice("sizes", first, _RUN), begin, take)
+        return F.aggregate(
+            F.array(done), state, lambda before, one: F.struct(one["owed"].alias("owed"), F.concat(before["out"], F.array(one["out"])).alias("out"))
+        )
+
+    sizes = groups.groupBy("slot").agg(F.sort_array(F.collect_list(entry), asc=False).alias("sizes"))
+    firsts = F.sequence(F.lit(1), F.size("sizes"), F.lit(_RUN))
+    taken = F.aggregate(firsts, F.struct(F.lit(0.0).alias("owed"), no_runs.alias("out")), take_run)
+    return sizes.select("slot", F.flatten(taken["out"]).alias("out")).select("slot", F.inline("out"))
 
 
 def document_copies(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5) -> DataFrame:

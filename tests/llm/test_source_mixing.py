@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from callsift.llm.source_mixing import document_copies, mix_documents, source_targets
+from callsift.llm.source_mixing import document_copies, mix_documents, size_copies, source_targets
 
 
 def shared_out(sizes: dict[str, int], total: float) -> dict[str, float]:
@@ -48,3 +48,15 @@ def test_odd_rows(spark):
     assert len(got) == 6
     assert all(r.copies == 0 for r in got if r.size == 0)
     assert document_copies(docs.limit(0)).count() == 0
+
+
+def test_copies_of_very_many_lengths(spark):
+    groups = spark.range(1, 60_001).selectExpr("1 as slot", "id as size", "id % 3 + 1 as docs", "0.7D as rate")
+    owed, want = 0.0, {}
+    for size in range(60_000, 0, -1):
+        docs = size % 3 + 1
+        owed += size * docs * 0.7
+        want[size] = max(0, min(2 * docs, int(owed / size + 0.5)))
+        owed -= want[size] * size
+    got = {r["size"]: r["copies"] for r in size_copies(groups).collect()}
+    assert len(got) == len(want) and sum(got[s] != want[s] for s in want) == 0
