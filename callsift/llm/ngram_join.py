@@ -6,10 +6,14 @@ inverted index; for a query it merges the short lists with a heap, keeps documen
 reach T, and probes the long lists for those only (DivideSkip).
 
 Which documents meet in a task is decided by signatures without loss.  The hash range is cut into
-more parts than two linked sets of that size can have differences, so linked sets agree on at least
-one whole part.  A signature is the hash of one part, and only documents sharing one are compared.
-Every group of equal signatures is first searched for its smallest document.  Only groups that
-still span several components are searched in full, which keeps groups of copies linear.
+more parts than two linked sets of that size can have differences, so linked sets agree on several
+whole parts.  A signature is the hash of one part, and only documents sharing enough are compared.
+Documents are first compared with the smallest one of their groups of equal signatures.  Only groups
+that still span several components are searched in full, which keeps groups of copies linear.
+
+With 2 * need - 1 shared signatures, two linked documents either have one of them as the smallest in
+`need` groups, and are compared at once, or are both among the others in `need` groups.  So both steps
+leave out documents that meet in fewer groups, without losing a link.
 
 Defined cases: a null, empty or blank text has no shingles and no links; a text with fewer words
 than a shingle has one, its whole word sequence; repeated rows of an id are one document.
@@ -32,6 +36,9 @@ from callsift.llm.text import Slice, mix, row_sums, slices, words
 _U = np.uint64
 _TOKEN_BITS = 48
 _QUERIES_PER_TASK = 20_000
+# Linked sets have to meet in one more group for every so many shingles that they may differ in.
+_PER_NEED = 8
+_MOST_NEED = 127
 _PROBED = 256
 _MERGED = 8
 # How much a probe of a long list costs against merging it; higher values leave fewer lists to probe.
@@ -76,27 +83,32 @@ def size_bands(percent: int, largest: int) -> np.ndarray:
     return np.array([*ends, ends[-1] * 100 // percent + 1])
 
 
-def band_parts(ends: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each band label: the number of hash parts, and how many of them may be empty.
+def band_parts(ends: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each band label: the number of hash parts, how many of them may be empty, and `need`.
 
     Label j is shared by sets of bands j-1 and j.  Linked sets of them differ in at most `most`
-    shingles, so of most + 1 + empty parts, one that is filled is equal if at most `empty` are
-    empty in both.  Sets with more empty parts also give signatures to those."""
-    parts, empty = [1], [0]
+    shingles, so of most + shared + empty parts, `shared` that are filled are equal if at most `empty`
+    are empty in both.  Sets with more empty parts also give signatures to those."""
+    parts, empty, needs = [1], [0], [1]
     for j in range(1, len(ends)):
         most = (100 - percent) * 2 * int(ends[j] - 1) // (100 + percent)
-        per_part = ends[max(j - 2, 0)] / (most + 1)
-        spare = 0 if most == 0 else 1 + int(2 * (most + 1) * np.exp(-per_part))
-        parts.append(most + 1 + spare)
+        need = min(1 + most // _PER_NEED, _MOST_NEED)
+        shared = 2 * need - 1
+        per_part = ends[max(j - 2, 0)] / (most + shared)
+        spare = 0 if most == 0 else 1 + int(2 * (most + shared) * np.exp(-per_part))
+        parts.append(most + shared + spare)
         empty.append(spare)
-    return np.array(parts), np.array(empty)
+        needs.append(need)
+    return np.array(parts), np.array(empty), np.array(needs)
 
 
 def signatures(tokens: np.ndarray, starts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(row, signature) pairs of all sets."""
+    """(row, signature) pairs of all sets.
+
+    The last 8 bits of a signature are its kind: `need`, and one bit to tell a set's two labels apart."""
     sizes = np.diff(starts)
     ends = size_bands(percent, int(sizes.max(initial=1)))
-    parts, spare = band_parts(ends, percent)
+    parts, spare, needs = band_parts(ends, percent)
     band = np.searchsorted(ends, sizes, "right")
     owner = np.repeat(np.arange(len(sizes)), sizes)
     mixed = mix(tokens + _U(1))
@@ -114,7 +126,9 @@ def signatures(tokens: np.ndarray, starts: np.ndarray, percent: int) -> tuple[np
             row, place = np.r_[row, np.full(len(gaps), i)], np.r_[place, gaps]
             sums = np.r_[sums, np.zeros(len(gaps), _U)]
         rows.append(row)
-        out.append(mix(mix(sums + _U(7)) + (label[row].astype(_U) << _U(32)) + place.astype(_U)))
+        whole = mix(mix(sums + _U(7)) + (label[row].astype(_U) << _U(32)) + place.astype(_U))
+        kind = needs[np.minimum(label, len(needs) - 1)] * 2 + label % 2
+        out.append((whole & ~_U(255)) | kind[row].astype(_U))
     return np.concatenate(rows), np.concatenate(out)
 
 
@@ -261,7 +275,8 @@ def link_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     peers = rows.select("*", F.min("doc").over(group).alias("pivot"), F.max("doc").over(group).alias("last"))
     shared = frames.staged(peers.where("pivot <> last").drop("last"), "signatures")
 
-    pairs = frames.staged(shared.where("doc <> pivot").select("doc", "pivot").distinct(), "pairs")
+    met = _meeting_enough(shared.where("doc <> pivot"), "doc", "pivot")
+    pairs = frames.staged(met.select("doc", "pivot").distinct(), "pairs")
     blocks = max(8, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4)
     load = frames.staged(pairs.groupBy("pivot").agg(F.ceil(F.count("doc") / _QUERIES_PER_TASK).alias("salts")), "load")
     block = F.expr(f"pmod(xxhash64(pivot, salt), {blocks})").alias("block")
@@ -273,7 +288,7 @@ def link_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     links = frames.staged(_links(texts, frames.staged(routes.distinct(), "routes"), size, percent), "links")
     found = connected_components(links, "doc", "partner")
 
-    rest = frames.staged(_open_groups(shared, found, load, blocks), "routes")
+    rest = frames.staged(_open_groups(shared, found, blocks), "routes")
     if rest.isEmpty():
         return found.select(F.col("node").alias("doc_id"), F.col("component").alias("component_id"))
     more = _links(texts, rest, size, percent)
@@ -281,17 +296,29 @@ def link_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     return found.select(F.col("node").alias("doc_id"), F.col("component").alias("component_id"))
 
 
-def _open_groups(shared: DataFrame, found: DataFrame, load: DataFrame, blocks: int) -> DataFrame:
+def _meeting_enough(rows: DataFrame, *keys: str) -> DataFrame:
+    """Keys with as many signatures of one kind as that kind needs."""
+    kind = F.col("signature").bitwiseAND(F.lit(255)).cast("int").alias("kind")
+    counted = rows.groupBy(*keys, kind).agg(F.count(F.lit(1)).alias("groups"))
+    return counted.where("groups >= shiftright(kind, 1)")
+
+
+def _open_groups(shared: DataFrame, found: DataFrame, blocks: int) -> DataFrame:
     """Routes to search the signature groups whose members, pivot aside, are in several components.
 
     A missing link joins two components, so one of its ends is outside the pivot's component.  Those
     documents are indexed, and all members are queries.  Groups with the same pivot share most members,
-    so they are searched together; for pivots with very many documents, by part of the signatures."""
+    so they are searched together; for pivots with very many documents, by part of the signatures.
+    Documents in fewer of these groups than a link needs are left out."""
     placed = shared.join(found, shared.doc == found.node, "left").withColumn("component", F.coalesce("component", "doc"))
     other = F.when(F.col("doc") != F.col("pivot"), F.col("component"))
     home = F.max(F.when(F.col("doc") == F.col("pivot"), F.col("component"))).alias("home")
     mixed = placed.groupBy("signature").agg(F.min(other).alias("low"), F.max(other).alias("high"), home)
-    members = placed.where("doc <> pivot").join(mixed.where("low <> high"), "signature").join(frames.small_side(load), "pivot")
+    members = frames.staged(placed.where("doc <> pivot").join(mixed.where("low <> high"), "signature"), "members")
+    able = frames.staged(_meeting_enough(members, "doc").select("doc").distinct(), "able")
+    members = members.join(frames.small_side(able), "doc", "left_semi")
+    load = members.groupBy("pivot").agg(F.ceil(F.approx_count_distinct("doc") / _QUERIES_PER_TASK).alias("salts"))
+    members = members.join(load, "pivot")
     block = F.expr(f"pmod(xxhash64(pivot, pmod(signature, salts)), {blocks})").alias("block")
     indexed = members.where("component <> home").select(block, F.lit(0).alias("query"), "doc")
     return indexed.union(members.select(block, F.lit(1).alias("query"), "doc")).distinct()

@@ -59,6 +59,25 @@ def test_same_components_as_brute_force(spark, size, percent):
     assert got == want
 
 
+def test_links_beside_a_smaller_document_are_found(spark):
+    """Made-up texts: a text of the smallest id shares parts with pairs that link with each other, not with it."""
+    rng = random.Random(8)
+    rows: dict[int, str | None] = {}
+    for n in (60, 150, 400):
+        base = [f"b{n}-{i}" for i in range(n)]
+        rows[len(rows)] = " ".join(base)
+        for share in (0.3, 0.5, 0.6, 0.7, 0.75):
+            text = base[: int(n * share)] + [f"x{rng.random()}" for _ in range(n - int(n * share))]
+            for _ in range(3):
+                rows[len(rows)] = " ".join(text)
+                text = list(text)
+                for _ in range(max(1, n // 50)):
+                    text[rng.randrange(n)] = f"y{rng.random()}"
+    docs = spark.createDataFrame(list(rows.items()), "doc_id long, text string")
+    got = {d: d for d in rows} | {r.doc_id: r.component_id for r in link_components(docs).collect()}
+    assert got == brute_force(rows, 5, 80)
+
+
 def test_no_documents(spark):
     assert link_components(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
