@@ -173,3 +173,43 @@ def subscriber_profiles(processed: DataFrame) -> DataFrame:
     )
     joined = spellings.join(profiles, "subscriber")
     return joined.select("subscriber", "spellings", *[c for c in profiles.columns if c != "subscriber"])
+
+
+def fraud_features(processed: DataFrame, landed: DataFrame, days: int = 7) -> DataFrame:
+    """What was known of each phone before each day on which it has rows, with that day's label.
+
+    A row counts for the `days` days after its own, from the first that began after its file had landed;
+    rows of files that never landed count for none.  Rows are summed per phone, day and file before they
+    are spread over those days, so a number with very many rows stays small.  Distinct days are kept as
+    bits, one per day back."""
+    arrival = landed.groupBy("source_path").agg(F.to_date(F.min("landed_at")).alias("landed_on"))
+    parts = (
+        with_phone(processed)
+        .groupBy("phone_number", "batch_date", "source_path")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.max("is_fraud").alias("is_fraud"),
+            F.max(any_flag()).alias("flagged"),
+            *(F.sum(c).alias(c) for c in ("total_charge", "intl_calls", "custserv_calls")),
+        )
+        .join(arrival, "source_path", "left")
+        .withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(days))))
+        .withColumn("day", F.date_add("batch_date", F.col("back")))
+        .where("back = 0 or day > landed_on")
+    )
+    before, bit = F.col("back") > 0, F.call_function("shiftleft", F.lit(1).cast("long"), F.col("back"))
+
+    def days_with(condition: Column) -> Column:
+        return F.coalesce(F.bit_count(F.bit_or(F.when(before & condition, bit))), F.lit(0)).cast("bigint")
+
+    features = parts.groupBy("phone_number", F.col("day").alias("batch_date")).agg(
+        F.count_if(~before).alias("own"),
+        F.max(F.when(~before, F.col("is_fraud"))).alias("is_fraud"),
+        F.coalesce(F.sum(F.when(before, F.col("rows"))), F.lit(0)).alias(f"rows_{days}d"),
+        days_with(F.lit(True)).alias(f"days_{days}d"),
+        days_with(F.col("flagged")).alias(f"flagged_days_{days}d"),
+        days_with(F.col("is_fraud")).alias(f"fraud_days_{days}d"),
+        *(F.sum(F.when(before, F.col(c))).alias(f"{c}_{days}d") for c in ("total_charge", "intl_calls", "custserv_calls")),
+        F.min(F.when(before, F.col("back"))).alias("days_since_seen"),
+    )
+    return features.where("own > 0").drop("own")

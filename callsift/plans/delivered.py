@@ -173,3 +173,33 @@ def maintain_fact_tables(spark: SparkSession, tables: str) -> DataFrame:
 def infer_file_schemas(spark: SparkSession, tables: str) -> DataFrame:
     """The column types of the latest delivery of every file, inferred from its text."""
     return infer_schemas(latest_deliveries(read_table(spark, tables, "delivered_files")))
+
+
+def publish_day(spark: SparkSession, deliveries: DataFrame, root: str, day: date) -> None:
+    """Add to the change table below `root` what the files delivered on `day` change.
+
+    The table holds every row ever added or removed, so the rows that earlier runs left are its sum, and a
+    run writes nothing else but its log entry.  Only runs that had the same files are read."""
+    log, changes = DeliveryLog(f"{root}/deliveries"), f"{root}/changes"
+    files = log.new_deliveries(deliveries, day)
+    entries = cut_lineage(files.drop("content"))
+    if entries.isEmpty():
+        return
+    rows = process_rows(parse_lines(file_lines(files)).where("reason is null")).select(*PROCESSED_COLUMNS, F.lit(1).alias("sign"))
+    earlier = [r.run_date for r in log.read(spark).join(entries, "source_path", "left_semi").select("run_date").distinct().collect()]
+    if earlier:
+        past = spark.read.parquet(changes).where(F.col("run_date").isin(earlier)).join(entries, "source_path", "left_semi")
+        rows = rows.unionByName(past.select(*PROCESSED_COLUMNS, F.when(F.col("change") == "added", -1).otherwise(1).alias("sign")))
+    found = rows.groupBy(*PROCESSED_COLUMNS).agg(F.sum("sign").alias("sign")).where("sign != 0")
+    change = F.when(F.col("sign") > 0, "added").otherwise("removed")
+    # A run that died before its log entry is done anew, and its changes take the place of the old ones.
+    found.select(*PROCESSED_COLUMNS, change.alias("change")).write.mode("overwrite").parquet(f"{changes}/run_date={day}")
+    log.add(entries, day, F.lit(None))
+
+
+def publish_row_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """The processed rows that came or went with each landing day's files."""
+    deliveries, root = read_table(spark, tables, "delivered_files"), work_dir(spark, "changes")
+    for day in landing_days(deliveries):
+        publish_day(spark, deliveries, root, day)
+    return spark.read.parquet(f"{root}/changes").select("run_date", "change", *PROCESSED_COLUMNS)

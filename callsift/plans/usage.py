@@ -8,13 +8,15 @@ tables for an independent engine; tests compare the two.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callsift.functions import rules
-from callsift.operators import dedup, reports, subscribers
+from callsift.operators import dedup, release, reports, subscribers, tariffs
 from callsift.operators.process import process_rows
-from callsift.sources.tables import read_table, usage_rows
+from callsift.sources.tables import landed_files, read_table, usage_rows
 
 # Processed rows of the daily job: typed '*.csv' rows, deduplicated per file, flagged, scored.
 PROCESSED_ROWS_SQL = """
@@ -526,3 +528,51 @@ SELECT subscriber, any_value(spellings) AS spellings, count(*) AS rows, min(batc
        count(DISTINCT batch_date) FILTER (WHERE is_fraud) AS fraud_days, sum(total_charge) AS total_charge
 FROM once JOIN names USING (subscriber) GROUP BY subscriber
 """
+
+
+def build_fraud_features(spark: SparkSession, root: str) -> DataFrame:
+    """History table for learning to foresee fraud: what was known of a subscriber before each day."""
+    return subscribers.fraud_features(processed_usage(spark, root), landed_files(spark, root))
+
+
+BUILD_FRAUD_FEATURES_SQL = _with_processed(
+    """, arrival AS (SELECT source_path, min(landed_at) AS landed_at FROM landed_files GROUP BY source_path
+), days AS (
+  SELECT phone_number, batch_date, bool_or(is_fraud) AS is_fraud FROM processed WHERE phone_number IS NOT NULL GROUP BY ALL
+), past AS (SELECT p.*, a.landed_at FROM processed p JOIN arrival a USING (source_path))
+SELECT d.phone_number, d.batch_date, any_value(d.is_fraud) AS is_fraud, count(p.source_path) AS rows_7d,
+       count(DISTINCT p.batch_date) AS days_7d,
+       count(DISTINCT p.batch_date) FILTER (
+         WHERE p.high_frequency OR p.short_intl_calls OR p.high_custserv_calls OR p.high_total_charge) AS flagged_days_7d,
+       count(DISTINCT p.batch_date) FILTER (WHERE p.is_fraud) AS fraud_days_7d, sum(p.total_charge) AS total_charge_7d,
+       sum(p.intl_calls)::BIGINT AS intl_calls_7d, sum(p.custserv_calls)::BIGINT AS custserv_calls_7d,
+       (d.batch_date - max(p.batch_date))::INTEGER AS days_since_seen
+FROM days d LEFT JOIN past p ON p.phone_number = d.phone_number AND p.batch_date < d.batch_date
+  AND p.batch_date >= d.batch_date - 7 AND p.landed_at < d.batch_date
+GROUP BY d.phone_number, d.batch_date"""
+)
+
+
+def rerate_usage_charges(spark: SparkSession, root: str) -> DataFrame:
+    """Charges that do not fit their minutes at the period's usual tariff."""
+    return tariffs.misrated_charges(processed_usage(spark, root))
+
+
+RERATE_USAGE_CHARGES_SQL = _with_processed(
+    """, periods AS (
+  SELECT source_path, batch_date, phone_number, unnest(['day', 'eve', 'night', 'intl']) AS period,
+         unnest([day_mins, eve_mins, night_mins, intl_mins]) AS minutes,
+         unnest([day_charge, eve_charge, night_charge, intl_charge]) AS charge
+  FROM processed
+), tariffs AS (
+  SELECT period, round(median(charge / minutes), 3) AS tariff FROM periods WHERE minutes > 0 AND charge IS NOT NULL GROUP BY period
+)
+SELECT *, minutes * tariff AS expected_charge, round(charge - minutes * tariff, 4) AS difference
+FROM periods JOIN tariffs USING (period) WHERE abs(round(charge - minutes * tariff, 4)) > 0.01"""
+)
+
+
+def pseudonymize_usage(spark: SparkSession, root: str, key: bytes | None = None) -> DataFrame:
+    """Scored usage without phone numbers.  Pass the same secret key to get the same tokens again; without
+    one, a new random key is used and forgotten."""
+    return release.pseudonymize_usage(processed_usage(spark, root), key or secrets.token_bytes(32))

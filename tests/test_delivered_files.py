@@ -157,3 +157,36 @@ def test_inferred_types(spark, sf001, staged):
     latest = {r.source_path: r.content for r in staged}
     heads = {p: re.sub('["\r﻿]', "", t.split("\n")[0]).split(",") for p, t in latest.items()}
     assert {(r.source_path, r.position, r.column_name) for r in found} == {(p, i, n) for p, h in heads.items() for i, n in enumerate(h, 1)}
+
+
+def test_changes_add_up_to_the_rows(spark, sf001, staged):
+    columns = ["source_path", *KINDS]
+    net, changes = Counter(), delivered.publish_row_changes(spark, sf001).collect()
+    for r in sorted(changes, key=lambda r: (r.run_date, r.change == "added")):
+        row = tuple(r[c] for c in columns)
+        net[row] += 1 if r.change == "added" else -1
+        assert net[row] in (0, 1)
+    latest = {r.source_path: r.content for r in staged}
+    assert +net == Counter((path, *row) for path, text in latest.items() for row in read_file(text)[0])
+
+
+def test_changes_of_corrected_and_emptied_files(spark, tmp_path):
+    other = GOOD.replace("97.0", "98")
+    files = deliveries(
+        spark,
+        (1, "a", "2024-03-15T08:00:00", [GOOD, GOOD, other]),
+        (2, "b", "2024-03-15T09:00:00", [GOOD]),
+        (3, "a", "2024-03-16T08:00:00", [GOOD.replace("97.0", "9.7e1"), GOOD.replace("97.0", "99")]),
+        (4, "b", "2024-03-17T08:00:00", []),
+        (5, "a", "2024-03-17T08:00:00", [GOOD.replace("97.0", "99"), GOOD]),
+        (6, "a", "2024-03-18T08:00:00", [other]),
+    )
+    days = delivered.landing_days(files)
+    want = {
+        (15, "added", "a", 97.0), (15, "added", "a", 98.0), (15, "added", "b", 97.0), (16, "removed", "a", 98.0), (16, "added", "a", 99.0),
+        (17, "removed", "b", 97.0), (18, "removed", "a", 97.0), (18, "removed", "a", 99.0), (18, "added", "a", 98.0),
+    }
+    for day in [*days, *days]:
+        delivered.publish_day(spark, files, str(tmp_path), day)
+    rows = spark.read.parquet(f"{tmp_path}/changes").collect()
+    assert sorted((r.run_date.day, r.change, r.source_path[-5], r.day_mins) for r in rows) == sorted(want)
