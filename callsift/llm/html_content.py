@@ -16,8 +16,10 @@ parent; a page without markup is one block.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +41,17 @@ BLOCKS = frozenset(
 IN_HEAD = frozenset("title meta link style script base noscript template".split())
 #: Block elements that a new paragraph does not close, and so can be the region of an article.
 CONTAINERS = frozenset("html body article main section div table tbody tr td ul ol dl blockquote figure header".split())
+#: Elements that a new one of their kind ends.
+ENDED_BY = {
+    "li": frozenset({"li"}),
+    "dt": frozenset({"dt", "dd"}),
+    "dd": frozenset({"dt", "dd"}),
+    "td": frozenset({"td", "th"}),
+    "th": frozenset({"td", "th"}),
+    "tr": frozenset({"tr", "td", "th"}),
+}
+#: Elements of running text.  Only a name made up of nothing but furniture words rules them out.
+RUNNING = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre span a b i em strong u small mark code abbr cite q time font".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Words in class names and ids of page furniture.
@@ -83,33 +96,61 @@ def furniture_names(tag: str, attributes: list[tuple[str, str | None]]) -> set[s
     found: set[str] = set()
     for name, value in attributes:
         if name in ("class", "id") and value:
-            found |= FURNITURE.intersection(_NAME_PARTS.findall(_BESIDE.sub(" ", _CAMEL.sub("-", value).lower())))
+            for word in _BESIDE.sub(" ", _CAMEL.sub("-", value).lower()).split():
+                parts = set(_NAME_PARTS.findall(word))
+                if tag not in RUNNING or parts <= FURNITURE:
+                    found |= parts & FURNITURE
     return found
 
 
+class Element(NamedTuple):
+    """An open element: its tag and number, and what follows from the elements around it."""
+
+    tag: str
+    number: int
+    furniture: bool  # is or lies in furniture
+    in_article: bool
+    region: int  # the innermost element, itself included, that can be a region; 0 for the page
+
+
+PAGE = Element("", 0, False, False, 0)
+
+
 class BlockParser(HTMLParser):
-    """Collects blocks of text: the text, how many tags it has, and the elements around it."""
+    """Collects blocks of text: the text, how many tags it has, and the innermost region around it.
+
+    Regions are known by number, and each knows the one around it, which has a lower number.  So a page of
+    deeply nested elements takes no more time than a flat one."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, tuple[int, ...]]] = []
-        self.open: list[tuple[str, int, bool]] = []  # tag, number, whether it is or lies in furniture
+        self.blocks: list[tuple[str, int, int]] = []
+        self.open: list[Element] = []
+        self.open_tags: Counter[str] = Counter()
         self.pieces: list[str] = []
         self.tags = self.number = 0
+        self.around: dict[int, int] = {}  # the region around each region
         self.articles: dict[int, str] = {}  # tags of the article and main elements by number
         self.named: dict[int, set[str]] = {}  # furniture words of the elements that have any
-        self.wrappers: set[int] = set()  # those of them around a main element
+        self.around_main: set[int] = set()  # regions around a main element
+        self.wrappers: set[int] = set()  # those of them with a furniture name
+
+    def top(self) -> Element:
+        return self.open[-1] if self.open else PAGE
+
+    def close_from(self, place: int) -> None:
+        self.open_tags.subtract(element.tag for element in self.open[place:])
+        del self.open[place:]
 
     def end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
-            path = tuple(number for tag, number, _ in self.open if tag in CONTAINERS or number in self.named)
-            self.blocks.append((text, self.tags, path))
+            self.blocks.append((text, self.tags, self.top().region))
         self.pieces, self.tags = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.open and self.open[-1][0] == "head" and tag not in IN_HEAD:
-            self.open.pop()
+        if self.top().tag == "head" and tag not in IN_HEAD:
+            self.close_from(-1)
         if tag in BLOCKS:
             self.end_block()
         self.tags += 1
@@ -120,50 +161,66 @@ class BlockParser(HTMLParser):
         if tag in BLOCKS:
             self.close_implied(tag)
         if tag in BLOCKS or tag in SKIPPED or attrs:
-            hidden = bool(self.open) and self.open[-1][2]
-            in_article = any(t in ("article", "main") for t, _, _ in self.open)
-            inside = hidden or is_furniture(tag, attrs, in_article)
+            parent = self.top()
+            inside = parent.furniture or is_furniture(tag, attrs, parent.in_article)
             names = set() if inside else furniture_names(tag, attrs)
-            if names or (inside and not hidden):
+            if names or (inside and not parent.furniture):
                 self.end_block()
             self.number += 1
+            region = parent.region
             if names:
                 self.named[self.number] = names
+            if names or tag in CONTAINERS:
+                self.around[self.number] = region
+                region = self.number
             if tag == "main" and not inside:
-                self.wrappers.update(number for _, number, _ in self.open if number in self.named)
+                self.wrap(parent.region)
             if tag in ("article", "main"):
                 self.articles[self.number] = tag
-            self.open.append((tag, self.number, inside))
+            self.open.append(Element(tag, self.number, inside, parent.in_article or tag in ("article", "main"), region))
+            self.open_tags[tag] += 1
+
+    def wrap(self, region: int) -> None:
+        """Note the elements with furniture names around a main element."""
+        while region and region not in self.around_main:
+            self.around_main.add(region)
+            if region in self.named:
+                self.wrappers.add(region)
+            region = self.around[region]
 
     def close_implied(self, tag: str) -> None:
         """A new block ends an open paragraph, and a list item or cell ends the one before it."""
-        ends = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}}
-        ended = ends.get(tag, set()) | {"p"}
+        ended = ENDED_BY.get(tag, frozenset()) | {"p"}
+        if not any(self.open_tags[t] for t in ended):
+            return
         for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] in ended:
-                del self.open[i:]
-            elif self.open[i][0] in CONTAINERS or self.open[i][0] in SKIPPED:
+            open_tag = self.open[i].tag
+            if open_tag in ended:
+                self.close_from(i)
+            elif open_tag in CONTAINERS or open_tag in SKIPPED:
                 return
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in BLOCKS or tag in SKIPPED:
-            if not (self.open and self.open[-1][2]):
-                self.end_block()
+        if (tag in BLOCKS or tag in SKIPPED) and not self.top().furniture:
+            self.end_block()
         self.tags += 1
+        if not self.open_tags[tag]:
+            return
         for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                if any(number in self.named for _, number, _ in self.open[i:]):
+            open_tag = self.open[i].tag
+            if open_tag == tag:
+                if any(element.number in self.named for element in self.open[i:]):
                     self.end_block()
-                del self.open[i:]
+                self.close_from(i)
                 return
-            if self.open[i][0] in CONTAINERS and tag not in CONTAINERS and tag not in SKIPPED:
+            if open_tag in CONTAINERS and tag not in CONTAINERS and tag not in SKIPPED:
                 return
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][2]):
+        if not self.top().furniture:
             self.pieces.append(data)
 
 
@@ -184,35 +241,79 @@ def dense_blocks(lengths: np.ndarray, tags: np.ndarray) -> np.ndarray:
     return smooth >= threshold
 
 
-def without_furniture(parser: BlockParser) -> list[tuple[str, int, tuple[int, ...]]]:
-    """Blocks outside the elements whose names mark them as furniture, wrappers of the article excepted.
-
-    From the element with the most dense text on, one is a wrapper if it has more of it than all that is
-    kept outside.  Adverts, comments and notices can be long, so they have to hold all text there is, or an
-    article with more dense text than the rest; so does any element beside an article."""
-    blocks, named = parser.blocks, parser.named
-    if not any(element in named for _, _, path in blocks for element in path):
-        return blocks
-    lengths = np.array([len(text) for text, _, _ in blocks])
-    lengths = np.where(dense_blocks(lengths, np.array([tags for _, tags, _ in blocks])), lengths, 0).tolist()
-    held: dict[int, int] = {}
-    marks = []
-    for (_, _, path), length in zip(blocks, lengths, strict=True):
-        marks.append({element for element in path if element in named})
-        for element in path:
-            held[element] = held.get(element, 0) + length
-    wrappers = set(parser.wrappers)
-    for element in sorted(named.keys() & held.keys(), key=lambda e: (-held[e], e)):
-        outside = sum(length for mark, length in zip(marks, lengths, strict=True) if element not in mark and mark <= wrappers)
+def held_by_region(around: dict[int, int], regions: list[int], lengths: list[int]) -> dict[int, int]:
+    """Length of the text in each region, inner regions included, from the blocks' own regions."""
+    held = dict.fromkeys(around, 0)
+    for region, length in zip(regions, lengths, strict=True):
+        if region:
+            held[region] += length
+    for region in reversed(around):
+        if around[region]:
+            held[around[region]] += held[region]
+    return held
+
+
+def without_furniture(parser: BlockParser, lengths: list[int]) -> list[bool]:
+    """Which blocks lie outside the elements whose names mark them as furniture, wrappers of the article excepted.
+
+    `lengths` tells each block's dense text.  From the element with the most dense text on, one is a wrapper
+    if it has more of it than all that is kept outside.  Adverts, comments and notices can be long, so they
+    have to hold all text there is, or an article with more dense text than the rest; so does any element
+    beside an article."""
+    around, named, articles = parser.around, parser.named, parser.articles
+    held = held_by_region(around, [region for _, _, region in parser.blocks], lengths)
+    inner = dict.fromkeys(around, 0)  # dense text of the largest article in each region
+    for region in reversed(around):
+        if around[region]:
+            own = held[region] if region in articles else 0
+            inner[around[region]] = max(inner[around[region]], inner[region], own)
+    # The innermost named element and article around each region, and what lies right in a named element.
+    owner, article = {0: 0}, {0: 0}
+    children: dict[int, list[int]] = {}
+    for region, outer in around.items():
+        owner[region] = region if region in named else owner[outer]
+        article[region] = region if region in articles else article[outer]
+        if region in named:
+            children.setdefault(owner[outer], []).append(region)
+    texts: dict[int, list[tuple[int, int]]] = {}
+    for (_, _, region), length in zip(parser.blocks, lengths, strict=True):
+        texts.setdefault(owner[region], []).append((article[region], length))
+
+    wrappers, kept, with_text = set(parser.wrappers), {0}, set()
+    outside = blocks_outside = 0
+
+    def keep(element: int) -> None:
+        """Count the text right in an element and in the wrappers directly below it as kept."""
+        nonlocal outside, blocks_outside
+        found = [element]
+        while found:
+            element = found.pop()
+            kept.add(element)
+            for inside, length in texts.get(element, ()):
+                outside, blocks_outside = outside + length, blocks_outside + 1
+                while inside and inside not in with_text:
+                    with_text.add(inside)
+                    inside = article[around[inside]]
+            found += wrappers.intersection(children.get(element, ()))
+
+    def beside_article(element: int) -> bool:
+        """Whether kept text lies in an article that is not around the element."""
+        shared, outer = 0, article[around[element]]
+        while outer:
+            shared, outer = shared + (outer in with_text), article[around[outer]]
+        return len(with_text) > shared
+
+    keep(0)
+    for element in sorted(named, key=lambda e: (-held[e], e)):
+        if element in wrappers:
+            continue
         if held[element] <= outside:
             break
-        within = {e for _, _, path in blocks if element in path for e in path}
-        others = [path for (_, _, path), mark in zip(blocks, marks, strict=True) if element not in mark and mark <= wrappers]
-        beside = any(e in parser.articles and e not in within for path in others for e in path)
-        inner = max((held[e] for e in within if e > element and e in parser.articles), default=0)
-        if not others or inner > outside or not (beside or named[element] & WORDY):
+        if not blocks_outside or inner[element] > outside or not (named[element] & WORDY or beside_article(element)):
             wrappers.add(element)
-    return [block for block, mark in zip(blocks, marks, strict=True) if mark <= wrappers]
+            if owner[around[element]] in kept:
+                keep(element)
+    return [owner[region] in kept for _, _, region in parser.blocks]
 
 
 def main_text(html: str) -> str:
@@ -221,35 +322,39 @@ def main_text(html: str) -> str:
     parser.feed(html)
     parser.close()
     parser.end_block()
-    blocks = without_furniture(parser)
-    if not blocks:
+    if parser.named and parser.blocks:
+        kept = without_furniture(parser, dense_lengths(parser.blocks))
+        parser.blocks = [block for block, keep in zip(parser.blocks, kept, strict=True) if keep]
+    if not parser.blocks:
         return ""
+    region = article_region(parser)
+    inside = {0: region == 0}
+    for element, outer in parser.around.items():
+        inside[element] = element == region or inside[outer]
+    return "\n".join(text for text, _, element in parser.blocks if inside[element])
+
+
+def dense_lengths(blocks: list[tuple[str, int, int]]) -> list[int]:
+    """Length of each block's text, 0 for those in the sparse cluster."""
     lengths = np.array([len(text) for text, _, _ in blocks])
-    dense = dense_blocks(lengths, np.array([tags for _, tags, _ in blocks]))
-    region = article_region([path for _, _, path in np_select(blocks, dense)], lengths[dense].tolist(), parser.articles)
-    return "\n".join(text for text, _, path in blocks if region is None or region in path)
+    return np.where(dense_blocks(lengths, np.array([tags for _, tags, _ in blocks])), lengths, 0).tolist()
 
 
-def article_region(paths: list[tuple[int, ...]], lengths: list[int], articles: dict[int, str]) -> int | None:
-    """Element that holds the article, from the elements around each dense block; None for the whole page."""
-    held: dict[int, int] = {}
-    for path, length in zip(paths, lengths, strict=True):
-        for element in path:
-            held[element] = held.get(element, 0) + length
+def article_region(parser: BlockParser) -> int:
+    """Region that holds the article, from where the dense text is; 0 for the whole page."""
+    lengths = dense_lengths(parser.blocks)
     total = sum(lengths)
-    centre = max((element for element, length in held.items() if length >= REGION_SHARE * total), default=None)
-    if centre is None:
-        return None
-    around = next(path[: path.index(centre) + 1] for path in paths if centre in path)
+    held = held_by_region(parser.around, [region for _, _, region in parser.blocks], lengths)
+    centre = max((element for element, length in held.items() if length >= REGION_SHARE * total), default=0)
+    path = []
+    while centre:
+        path.append(centre)
+        centre = parser.around[centre]
     for tag in ("article", "main"):
-        for element in around:
-            if articles.get(element) == tag:
+        for element in reversed(path):
+            if parser.articles.get(element) == tag:
                 return element
-    return max((element for element in around if held[element] == total), default=None)
-
-
-def np_select(items: list, chosen: np.ndarray) -> list:
-    return [item for item, keep in zip(items, chosen.tolist(), strict=True) if keep]
+    return next((element for element in path if held[element] == total), 0)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

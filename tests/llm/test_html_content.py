@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from callsift.llm.html_content import extract_pages, main_text
@@ -45,6 +47,10 @@ PAGES = {
     "main in a wrapper with a furniture name": (f"<div class='menu-open'><main><p>{LONG}</p></main></div><p>{LONG} {LONG}</p>", f"{LONG}\n{LONG} {LONG}"),
     "promotion longer than the article": (f"<div class='promo'>{LONG} {LONG}</div><article><h1>Silt</h1><p>Short.</p></article>", "Silt\nShort."),
     "comments longer than the text": (f"<div><p>{LONG}</p></div><div id='comments'><p>{LONG} {LONG}</p><p>{LONG} {LONG}</p></div>", LONG),
+    "paragraph with a furniture word in its name": (
+        f"<article><p>{LONG}</p><p class='alert-level'>{LONG}</p><p class='advert'>{LONG}</p><p>{LONG}</p></article>",
+        f"{LONG}\n{LONG}\n{LONG}",
+    ),
     "no markup": ("just  some\ttext", "just some text"),
     "empty": ("", ""),
     "only tags": ("<html><body><nav>x</nav><img src=a></body></html>", ""),
@@ -57,6 +63,17 @@ def test_main_text(name):
     assert main_text(page) == want
 
 
+TEXTS = [f"{tag}{LONG} " for tag in ("<div>", "<article>", "<h2 id=x>", "<font color=red>", "</section><div>")]
+
+
+@pytest.mark.parametrize("piece", [*TEXTS, "<div>", "<div class=menu>", "<p><b class=x>"])
+def test_many_open_elements(piece):
+    started = time.perf_counter()
+    text = main_text(piece * 50_000 + ("" if LONG in piece else LONG))
+    assert text.count(LONG) == (50_000 if LONG in piece else 1)
+    assert time.perf_counter() - started < 20
+
+
 def test_rows(spark):
     pages = spark.createDataFrame([(None, None, None, 1), (2, "u", "<p>é</p>", 1), (2, "u", "<p>é</p>", 1)], "page_id long, url string, html string, text int")
     got = [tuple(r) for r in extract_pages(pages).collect()]
