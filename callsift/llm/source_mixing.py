@@ -1,10 +1,15 @@
 """Mix documents so that each source contributes a target number of words.
 
-Entropy balancing finds the document rates closest to 1, in relative entropy over words, that meet
-one word count per source.  Their dual has one multiplier per source, and a document's rate is the
-exponential of its source's.  Newton steps solve it on the sources' word totals, which are
-aggregated from all documents.  Rates are then rounded to whole copies, size by size from the
-largest, each size making up for what the one before left over.
+Entropy balancing finds the document rates closest to 1, in relative entropy over words, that meet one
+word count per source and keep the corpus's balance between long and short documents.  A rate is the
+exponential of its source's multiplier plus a tilt times the document's length score.  In the convex
+dual the sources' multipliers follow from the tilt, so Newton steps search for the tilt alone.  Each step
+sums over all documents.  Rates are then rounded to whole copies, size by size from the largest, each
+size making up for what the one before left over.
+
+No document may exceed MOST_COPIES.  So entropy weighs the more in a source, and it tilts the less, the nearer
+its target is to that many copies of it, and the tilt stays between -1 and 1.  Where that does not reach the corpus's balance, the mix
+comes as near to it as it can; the sources' targets are met all the same.
 
 Defined cases: a null text has no words; a document without words is never taken; null is a source
 of its own, after all others; equal rows are taken alike but for rounding.
@@ -51,11 +56,45 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
     return rows.select("slot", "source", "source_size", target.alias("target"))
 
 
-def balanced_rate(source_size: Column, target: Column) -> Column:
-    """exp of the multiplier x at which source_size * exp(x) = target, by Newton steps on the dual."""
-    wanted = target / source_size
-    solved = F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), F.lit(0.0), lambda x, _: x + wanted * F.exp(-x) - 1)
-    return F.when((source_size > 0) & (target > 0), F.exp(solved)).otherwise(F.lit(0.0))
+def length_score(size: Column) -> Column:
+    """Where a document's length lies between 1 word (-1) and a million or more (1), by its logarithm."""
+    return F.least(F.log10(size) / 3 - 1, F.lit(1.0))
+
+
+def balanced_rates(groups: DataFrame, sources: DataFrame) -> DataFrame:
+    """Add a `rate` to groups (slot, size, docs) of documents, for sources (slot, source_size, target)."""
+    share = F.col("target") / F.col("source_size")
+    reach = F.when(share > 0, F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.log(MOST_COPIES / share) / 2)))
+    wanted = sources.where("source_size > 0").select("slot", "source_size", "target", F.coalesce(reach, F.lit(0.0)).alias("reach"))
+    scored = groups.join(wanted, "slot").withColumns({"words": F.col("size") * F.col("docs"), "score": length_score(F.col("size"))})
+    scored = frames.staged(scored, "scored")
+
+    def tilted(tilt: float) -> DataFrame:
+        """Per source, the words and their first moments under the tilt; decimals add up alike in any order."""
+        weight, pull = F.col("words") * F.exp(tilt * F.col("reach") * F.col("score")), F.col("score") * F.col("reach")
+        parts = {"w": weight, "f": weight * F.col("score"), "p": weight * pull, "fp": weight * F.col("score") * pull, "f0": F.col("words") * F.col("score")}
+        sums = (F.sum(part.cast("decimal(28,6)")).cast("double").alias(name) for name, part in parts.items())
+        return scored.groupBy("slot", "source_size", "target", "reach").agg(*sums)
+
+    def total(part: Column) -> Column:
+        return F.sum(part.cast("decimal(28,6)")).cast("double")
+
+    tilt, mean = 0.0, F.col("f") / F.col("w")
+    for _ in range(NEWTON_STEPS):
+        slope = F.col("target") * (F.col("fp") / F.col("w") - mean * F.col("p") / F.col("w"))
+        now = tilted(tilt).agg(
+            total(F.col("target") * mean).alias("score"), total(slope).alias("slope"), total(F.col("target")).alias("target"),
+            total(F.col("f0")).alias("corpus_score"), total(F.col("source_size")).alias("words"),
+        ).first()
+        if not now.slope or now.slope <= 0:
+            break
+        moved = min(1.0, max(-1.0, round(tilt + (now.target * now.corpus_score / now.words - now.score) / now.slope, 9)))
+        tilt, before = moved, tilt
+        if abs(tilt - before) < 1e-7:
+            break
+    level = tilted(tilt).select("slot", (F.col("target") / F.col("w")).alias("level"))
+    rate = F.col("level") * F.exp(tilt * F.col("reach") * F.col("score"))
+    return scored.join(frames.small_side(level), "slot").select("slot", "size", "docs", rate.alias("rate"))
 
 
 def size_copies(groups: DataFrame) -> DataFrame:
@@ -101,8 +140,7 @@ def document_copies(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
     # Copies of a size go to bins of documents first, so that a common size is not ranked in one task.
     bins = placed.where("size > 0").groupBy("slot", "size", "bin").agg(F.count(F.lit(1)).alias("bin_docs"))
     groups = bins.groupBy("slot", "size").agg(F.sum("bin_docs").alias("docs"))
-    rated = sources.select("slot", balanced_rate(F.col("source_size"), F.col("target")).alias("rate"))
-    copies = size_copies(groups.join(rated, "slot"))
+    copies = size_copies(balanced_rates(groups, sources))
     running = F.sum("bin_docs").over(Window.partitionBy("slot", "size").orderBy("bin"))
     extra = F.col("copies") % F.col("docs")
     upto = [F.floor(extra * n / F.col("docs")) for n in (F.col("upto"), F.col("upto") - F.col("bin_docs"))]

@@ -8,6 +8,10 @@ Tasks write archives under names of their own, and the returned manifest lists t
 tasks only.  A repeated or lost attempt therefore leaves no record twice.  The reader streams each file and
 checks every record: version line, block length, end mark, HTTP length and payload digest.
 
+Archives from elsewhere can be read too.  Their records have no page id, but an id text of their own;
+information, request and metadata records come back with their whole block as payload.  Addresses are
+kept as the archive spells them, and a dictionary may itself be compressed.
+
 Defined cases: a null page counts as an empty payload; null ids and addresses come back as null;
 rows that repeat an id give a record each; a partition without rows gives no archive.
 """
@@ -16,6 +20,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import struct
 import uuid
 from collections.abc import Callable, Iterator
@@ -46,7 +51,9 @@ class BadArchive(ValueError):
 
 @dataclass
 class Record:
-    """What an archive says about one page; a revisit has no payload of its own."""
+    """What an archive says about one page; a revisit has no payload of its own.
+
+    `record_id` and `original_id` are the archive's own names of the record and of the one it refers to."""
 
     page_id: int | None
     url: str | None
@@ -55,6 +62,11 @@ class Record:
     payload_bytes: int
     payload_digest: str
     payload: bytes | None
+    record_id: str | None = None
+    original_id: str | None = None
+
+
+_PAGE_URI = re.compile(r"<urn:page:(-?[0-9]+)>")
 
 
 def _page_uri(page_id: int | None) -> str:
@@ -62,8 +74,8 @@ def _page_uri(page_id: int | None) -> str:
 
 
 def _page_of(uri: str | None) -> int | None:
-    number = (uri or "").removeprefix("<urn:page:").rstrip(">")
-    return int(number) if number else None
+    found = _PAGE_URI.fullmatch(uri or "")
+    return int(found[1]) if found else None
 
 
 def encode_record(record: Record) -> bytes:
@@ -81,14 +93,19 @@ def encode_record(record: Record) -> bytes:
         f"Content-Length: {len(block)}",
     ]
     if record.url is not None:
-        headers.append(f"WARC-Target-URI: {quote(record.url, safe=_URI_MARKS)}")
+        address = quote(record.url, safe=_URI_MARKS)
+        headers.append(f"WARC-Target-URI: {address}")
+        if address != record.url:
+            # An extension field, from which the page's address comes back exactly.
+            headers.append(f"{_EXACT_URL}: {quote(record.url, safe='')}")
     if record.refers_to is not None:
         headers.append(f"WARC-Refers-To: {_page_uri(record.refers_to)}")
         headers.append("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")
     return "\r\n".join(headers).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
-_URI_MARKS = ":/?#[]@!$&'()*+,;=-._~"
+_URI_MARKS = ":/?#[]@!$&'()*+,;=-._~%"
+_EXACT_URL = "Page-Address"
 
 
 def _fields(head: bytes, first: bytes) -> dict[str, str]:
@@ -106,24 +123,42 @@ def decode_record(raw: bytes) -> Record:
     size = int(fields["content-length"])
     if len(rest) != size + 4 or rest[size:] != b"\r\n\r\n":
         raise BadArchive(f"{fields.get('warc-record-id')}: block of {len(rest) - 4} bytes, header says {size}")
-    http, _, payload = rest[:size].partition(b"\r\n\r\n")
-    payload_bytes = int(_fields(http, b"HTTP/")["content-length"])
-    digest = base64.b32decode(fields["warc-payload-digest"].removeprefix("sha1:")).hex()
-    kind = fields["warc-type"]
-    if kind == "response" and (len(payload) != payload_bytes or hashlib.sha1(payload).hexdigest() != digest):
-        raise BadArchive(f"{fields.get('warc-record-id')}: payload differs from its length or digest")
-    url = fields.get("warc-target-uri")
+    kind, payload = fields["warc-type"], rest[:size]
+    declared, is_whole = None, True
+    if kind == "revisit" or fields.get("content-type", "").startswith("application/http") and kind == "response":
+        http, _, payload = payload.partition(b"\r\n\r\n")
+        answer = _fields(http, b"HTTP/") if http else {}
+        declared = answer.get("content-length")
+        # The length and digest of a body sent in chunks tell of the body put together.
+        is_whole = "transfer-encoding" not in answer
+    digest = _hex_digest(fields.get("warc-payload-digest"))
+    if kind != "revisit":
+        actual = hashlib.sha1(payload).hexdigest()
+        if is_whole and (int(declared or len(payload)) != len(payload) or (digest or actual) != actual):
+            raise BadArchive(f"{fields.get('warc-record-id')}: payload differs from its length or digest")
+        digest, declared = actual, len(payload)
+    exact = fields.get(_EXACT_URL.lower())
     return Record(
-        _page_of(fields["warc-record-id"]),
-        None if url is None else unquote(url),
+        _page_of(fields.get("warc-record-id")),
+        fields.get("warc-target-uri") if exact is None else unquote(exact),
         kind,
         _page_of(fields.get("warc-refers-to")),
-        payload_bytes,
-        digest,
-        payload if kind == "response" else None,
+        int(declared or 0),
+        digest or "",
+        None if kind == "revisit" else payload,
+        fields.get("warc-record-id"),
+        fields.get("warc-refers-to"),
     )
 
 
+def _hex_digest(field: str | None) -> str | None:
+    """A SHA-1 digest field as hex; None if there is none or it is of another kind."""
+    algorithm, _, value = (field or "").partition(":")
+    if algorithm.lower() != "sha1":
+        return None
+    return value.lower() if len(value) == 40 else base64.b32decode(value.upper()).hex()
+
+
 def train_dictionary(samples: list[bytes]) -> zstandard.ZstdCompressionDict | None:
     """A dictionary from the samples, or None if they are too few to train one."""
     try:
@@ -165,6 +200,8 @@ def read_archive(stream) -> Iterator[bytes]:
         content = stream.read(size)
         if len(content) != size:
             raise BadArchive("the dictionary is cut off")
+        if content.startswith(zstandard.FRAME_HEADER):
+            content = zstandard.ZstdDecompressor().decompressobj().decompress(content)
         dictionary, head = zstandard.ZstdCompressionDict(content), b""
     decompressor = zstandard.ZstdDecompressor(dict_data=dictionary)
     frame, parts = decompressor.decompressobj(), []
@@ -185,6 +222,11 @@ def read_archive(stream) -> Iterator[bytes]:
         raise BadArchive("the last record is cut off")
 
 
+def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """File system and path of an address; Spark's names for S3 are read as that."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", uri))
+
+
 def _write(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
         for batch in batches:
@@ -196,10 +238,10 @@ def _write(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = encoded(batches)
-        store, path = fs.FileSystem.from_uri(folder)
+        store, path = _file_system(folder)
         while (first := next(records, None)) is not None:
             name = f"{uuid.uuid4().hex}.warc.zst"
-            with store.open_output_stream(f"{path}/{name}") as out:
+            with store.open_output_stream(f"{path}/{name}", compression=None) as out:
                 count = write_archive(out, _chain(first, records))
             yield pa.RecordBatch.from_arrays([pa.array([f"{folder}/{name}"]), pa.array([count])], ["path", "records"])
 
@@ -215,9 +257,9 @@ def _read(with_payloads: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for uri, expected in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                store, path = fs.FileSystem.from_uri(uri)
+                store, path = _file_system(uri)
                 rows, held, count = [], 0, 0
-                with store.open_input_stream(path) as stream:
+                with store.open_input_stream(path, compression=None) as stream:
                     for raw in read_archive(stream):
                         record = decode_record(raw)
                         rows.append([getattr(record, f) for f in _FIELDS] + [record.payload if with_payloads else None])
@@ -225,7 +267,7 @@ def _read(with_payloads: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
                         if held > 8_000_000:
                             yield _batch(rows)
                             rows, held = [], 0
-                if count != expected:
+                if expected is not None and count != expected:
                     raise BadArchive(f"{uri} has {count} records, its manifest says {expected}")
                 if rows:
                     yield _batch(rows)
@@ -233,8 +275,8 @@ def _read(with_payloads: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
     return run
 
 
-_FIELDS = ("page_id", "url", "kind", "refers_to", "payload_bytes", "payload_digest")
-_TYPES = (pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary())
+_FIELDS = ("page_id", "url", "kind", "refers_to", "payload_bytes", "payload_digest", "record_id", "original_id")
+_TYPES = (pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.binary())
 
 
 def _batch(rows: list[list]) -> pa.RecordBatch:
@@ -256,17 +298,20 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 1000) -> Da
     rows = digested.join(frames.small_side(repeats), "digest", "left").select(
         "page_id", "url", "payload", "digest", "size", refers_to.alias("refers_to")
     )
-    store, path = fs.FileSystem.from_uri(folder)
+    store, path = _file_system(folder)
     store.create_dir(path, recursive=True)
     return frames.staged(rows.mapInArrow(_write(folder), "path string, records long"), "manifest")
 
 
 def read_archives(manifest: DataFrame, with_payloads: bool = True) -> DataFrame:
-    """The records of the archives in a manifest (path, records), checked one by one."""
+    """The records of the archives in a manifest (path, records), checked one by one.
+
+    The number of records may be null where it is not known."""
     spread = manifest.select("path", "records").repartition(max(1, manifest.count()))
     return spread.mapInArrow(
         _read(with_payloads),
-        "page_id long, url string, kind string, refers_to long, payload_bytes long, payload_digest string, payload binary",
+        "page_id long, url string, kind string, refers_to long, payload_bytes long, payload_digest string, "
+        "record_id string, original_id string, payload binary",
     )
 
 

@@ -1,10 +1,11 @@
 from __future__ import annotations
 
+import math
 import random
 
 from pyspark.sql import functions as F
 
-from callsift.llm.source_mixing import document_copies, mix_documents, size_copies, source_targets
+from callsift.llm.source_mixing import balanced_rates, document_copies, mix_documents, size_copies, source_targets
 
 
 def shared_out(sizes: dict[str, int], total: float) -> dict[str, float]:
@@ -60,3 +61,34 @@ def test_copies_of_very_many_lengths(spark):
         owed -= want[size] * size
     got = {r["size"]: r["copies"] for r in size_copies(groups).collect()}
     assert len(got) == len(want) and sum(got[s] != want[s] for s in want) == 0
+
+
+def test_rates_against_bisection(spark):
+    """Three sources with documents of many lengths: exact rates per document, from bisection on the tilt."""
+    rng = random.Random(8)
+    docs = [(slot, int(10 ** rng.uniform(0, 4 + slot / 20)), rng.randrange(1, 4)) for slot in (1, 2, 3) for _ in range(200)]
+    size = {s: sum(n * k for slot, n, k in docs if slot == s) for s in (1, 2, 3)}
+    target = {1: 1.2 * size[1], 2: 0.8 * size[2], 3: 1.0 * size[3]}
+    score = {n: min(1.0, math.log10(n) / 3 - 1) for _, n, _ in docs}
+
+    def rates(tilt: float) -> list[float]:
+        pull = {s: min(1.0, math.log(2 * size[s] / target[s]) / 2) for s in size}
+        raw = [math.exp(tilt * pull[s] * score[n]) for s, n, _ in docs]
+        held = {x: sum(r * n * k for r, (s, n, k) in zip(raw, docs, strict=True) if s == x) for x in size}
+        return [r * target[s] / held[s] for r, (s, _, _) in zip(raw, docs, strict=True)]
+
+    def mean_score(found: list[float]) -> float:
+        words = [r * n * k for r, (_, n, k) in zip(found, docs, strict=True)]
+        return sum(w * score[n] for w, (_, n, _) in zip(words, docs, strict=True)) / sum(words)
+
+    low, high, want = -1.0, 1.0, mean_score([1.0] * len(docs))
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (middle, high) if mean_score(rates(middle)) < want else (low, middle)
+    assert -0.99 < low < 0.99 and abs(mean_score(rates(low)) - want) < 1e-9
+    groups = spark.createDataFrame(docs, "slot int, size long, docs long")
+    sources = spark.createDataFrame([(s, size[s], float(target[s])) for s in size], "slot int, source_size long, target double")
+    got = sorted(map(tuple, balanced_rates(groups, sources).collect()))
+    exact = sorted((*d, r) for d, r in zip(docs, rates(low), strict=True))
+    assert all(g[:3] == e[:3] and abs(g[3] - e[3]) < 1e-5 for g, e in zip(got, exact, strict=True))
+    assert max(g[3] for g in got) <= 2 and len({round(g[3], 6) for g in got if g[0] == 2}) > 10
