@@ -55,15 +55,14 @@ def _open_quote(field: Column) -> Column:
 
 
 def _lines(content: Column) -> Column:
+    """The lines of a file that are not blank, without their ends and a leading byte-order mark."""
     text = F.regexp_replace(content, "^\ufeff", "")
     return F.filter(F.transform(F.split(text, "\n"), lambda x: F.regexp_replace(x, "\r$", "")), lambda x: F.trim(x) != "")
 
 
 def file_lines(deliveries: DataFrame) -> DataFrame:
     """(source_path, batch_date, header, line): each data line with its file's header names."""
-    text = F.regexp_replace("content", "^﻿", "")
-    lines = F.filter(F.transform(F.split(text, "\n"), lambda x: F.regexp_replace(x, "\r$", "")), lambda x: F.trim(x) != "")
-    files = deliveries.select(*FILE_COLUMNS, lines.alias("lines")).where(F.size("lines") > 0)
+    files = deliveries.select(*FILE_COLUMNS, _lines(F.col("content")).alias("lines")).where(F.size("lines") > 0)
     header = F.transform(csv_fields(F.col("lines")[0]), field_value)
     rows = files.select(*FILE_COLUMNS, header.alias("header"), F.explode(F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(1)))).alias("line"))
     return rows.hint("rebalance")
@@ -116,8 +115,7 @@ def infer_schemas(deliveries: DataFrame) -> DataFrame:
 
     The type is the first of int, bigint, double and boolean that fits all values of the column, else
     string.  One pass reads every line of every file; per column only the fits are kept."""
-    text = F.regexp_replace("content", "^﻿", "")
-    first = F.filter(F.transform(F.split(text, "\n"), lambda x: F.regexp_replace(x, "\r$", "")), lambda x: F.trim(x) != "")
+    first = _lines(F.col("content"))
     headers = deliveries.select("source_path", F.posexplode(F.transform(csv_fields(F.get(first, F.lit(0))), field_value)).alias("place", "column_name"))
     cells = file_lines(deliveries).select("source_path", F.posexplode(F.transform(csv_fields(F.col("line")), field_value)).alias("place", "value"))
     value, whole = F.col("value"), F.col("value").rlike(_WHOLE)
