@@ -112,16 +112,16 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     Larsson-Sadakane: a suffix's rank is the place where its group begins.  Each round doubles the
     sorted depth, and sorts only groups of several suffixes, by the rank of the suffix that far on."""
     n = len(text)
-    packed = np.zeros(n + 8, np.uint8)
-    packed[:n] = text
+    packed = np.zeros(n + 7, _U)  # the end of the text comes before every byte, zero bytes included
+    packed[:n] = text + _U(1)
     key = np.zeros(n, _U)
-    for i in range(8):
-        key = (key << _U(8)) | packed[i : n + i]
+    for i in range(7):
+        key = (key << _U(9)) | packed[i : n + i]
     order = np.argsort(key, kind="stable")
     rank = np.zeros(n + 1, np.int64)
     new = np.r_[True, key[order][1:] != key[order][:-1]]
     rank[order] = np.maximum.accumulate(np.where(new, np.arange(n), 0)) + 1
-    sorted_to = 8
+    sorted_to = 7
     todo = np.flatnonzero(~(new & np.r_[new[1:], True]))
     while sorted_to < depth and len(todo):
         suffix = order[todo]
@@ -140,8 +140,8 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
 def common_prefixes(text: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
     """Common prefix length, up to `most`, of each suffix in `order` with the one before it.
 
-    Kasai: going through the text, the length drops by one at most from a suffix to the next.  The
-    text is cut into lanes that advance together."""
+    Kasai: going through the text, the length drops by one at most from a suffix to the next, provided
+    that whole suffixes are in order.  The text is cut into lanes that advance together."""
     n = len(text)
     before = np.full(n, -1)
     before[order[1:]] = order[:-1]
@@ -177,7 +177,8 @@ class Shard:
         whole = np.zeros(len(self.text), bool)  # suffixes that are strings of a segment, not its tail
         for end, size in zip(self.ends, sizes, strict=True):
             whole[end - size : end - length + 1] = True
-        order = suffix_array(self.text, length)
+        # In full: common prefixes read off an order that stops at `length` can come out too long.
+        order = suffix_array(self.text, len(self.text))
         same = common_prefixes(self.text, order, length) >= length
         keep = whole[order]
         group = np.cumsum(~same)[keep]

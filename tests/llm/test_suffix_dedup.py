@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from callsift.llm.suffix_dedup import common_prefixes, repeated_bytes_report, repeated_spans, suffix_array, with_spans
+from callsift.llm.suffix_dedup import Shard, common_prefixes, repeated_bytes_report, repeated_spans, suffix_array, with_spans
 
 
 def brute_force(texts: list[str | None], length: int) -> list[list[tuple[int, int]]]:
@@ -69,6 +69,27 @@ def test_suffix_array_and_common_prefixes():
         assert shared[k] == min(n, 64)
 
 
+def test_passages_longer_than_the_strings():
+    """Rows made up for the test share passages of varied length; only strings that occur twice are repeats."""
+    for seed in range(60):
+        rng = random.Random(seed)
+
+        def letters(low: int, high: int, rng=rng) -> str:
+            return "".join(rng.choice("ab") for _ in range(rng.randrange(low, high)))
+
+        passages = [letters(190, 300), letters(190, 300)]
+        texts = [letters(10, 60) + rng.choice(passages) + letters(10, 60) for _ in range(8)]
+        spans = Shard([(i, 0, t.encode()) for i, t in enumerate(texts)], 200).spans().to_pylist()
+        want = [(i, *span) for i, found in enumerate(brute_force(texts, 200)) for span in found]
+        got: list[tuple[int, int, int]] = []
+        for s in spans:
+            if got and got[-1][0] == s["key"] and s["start"] <= got[-1][2]:
+                got[-1] = (s["key"], got[-1][1], s["stop"])
+            else:
+                got.append((s["key"], s["start"], s["stop"]))
+        assert got == want
+
+
 def test_report_of_a_table(spark, tables):
     docs = sorted((r.doc_id, r.text) for r in spark.read.parquet(f"{tables}/documents.parquet").collect())
     spans = brute_force([t for _, t in docs], 200)
