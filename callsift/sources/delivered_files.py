@@ -62,9 +62,11 @@ def _lines(content: Column) -> Column:
 
 def file_lines(deliveries: DataFrame) -> DataFrame:
     """(source_path, batch_date, header, line): each data line with its file's header names."""
-    files = deliveries.select(*FILE_COLUMNS, _lines(F.col("content")).alias("lines")).where(F.size("lines") > 0)
-    header = F.transform(csv_fields(F.col("lines")[0]), field_value)
-    rows = files.select(*FILE_COLUMNS, header.alias("header"), F.explode(F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(1)))).alias("line"))
+    files = deliveries.select(*FILE_COLUMNS, _once(_lines(F.col("content"))).alias("lines"))
+    header = F.transform(csv_fields(F.get("lines", F.lit(0))), field_value)
+    data = F.slice("lines", 2, F.greatest(F.size("lines") - 1, F.lit(1)))
+    # The header is read before the lines are spread: else each line would carry its whole file along.
+    rows = files.select(*FILE_COLUMNS, header.alias("header"), data.alias("data")).select(*FILE_COLUMNS, "header", F.explode("data").alias("line"))
     return rows.hint("rebalance")
 
 

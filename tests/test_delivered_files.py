@@ -61,6 +61,14 @@ def test_every_staged_file(spark, sf001, staged):
     assert row_values(delivered.process_delivered_files(spark, sf001).collect()) == want
 
 
+def test_lines_leave_their_file_behind(spark, sf001):
+    """Spreading a file's lines copies no column that holds the whole file."""
+    lines = file_lines(spark.read.parquet(f"{sf001}/delivered_files.parquet"))
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    (carried,) = re.findall(r"Generate explode\(.*\), \[(.*)\], false, \[line#", plan)
+    assert re.findall(r"(\w+)#", carried) == ["source_path", "batch_date", "header"]
+
+
 def test_store_after_all_runs(spark, sf001, staged):
     names, highest, first, runs, latest = {}, Counter(), {}, defaultdict(set), {}
     for day in sorted({r.landed_at.date() for r in staged}):
