@@ -29,6 +29,7 @@ from callsift.llm.text import Slice, byte_prefix, mix, power_tables, slices
 LEAST_COUNT = 100
 LONGEST = 5
 MOST_PHRASES = 1_000_000
+TRIES = 100  # rounds in which few nodes find a place before a trie's array grows
 _SPLIT = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _SPACE = np.isin(np.arange(256), list(b" \t"))
 
@@ -73,16 +74,15 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 class Trie:
     """A double-array trie of phrases: from state s, word code c leads to base[s] + c if that slot's
-    check is s."""
+    check is s.  `words` holds the words of all phrases one after another, `lengths` how many each has."""
 
-    def __init__(self, phrases: list[np.ndarray], keys: np.ndarray):
+    def __init__(self, words: np.ndarray, lengths: np.ndarray, keys: np.ndarray):
         self.keys = keys
-        self.words = np.unique(np.concatenate(phrases))
-        lengths = np.array([len(p) for p in phrases])
+        self.words = np.unique(words)
         self.longest = int(lengths.max())
-        codes = np.zeros((len(phrases), self.longest), np.int64)
-        codes[np.arange(codes.shape[1]) < lengths[:, None]] = np.searchsorted(self.words, np.concatenate(phrases)) + 1
-        node, parents, symbols, nodes = np.zeros(len(phrases), np.int64), [], [], 1
+        codes = np.zeros((len(keys), self.longest), np.int32)
+        codes[np.arange(codes.shape[1]) < lengths[:, None]] = np.searchsorted(self.words, words) + 1
+        node, parents, symbols, nodes = np.zeros(len(keys), np.int64), [], [], 1
         for step in range(codes.shape[1]):
             longer = lengths > step
             edges, place = np.unique(node[longer] * (len(self.words) + 1) + codes[longer, step], return_inverse=True)
@@ -98,19 +98,21 @@ class Trie:
         self.base, self.check = np.full(size, 0, np.int32), np.full(size, -1, np.int32)
         self.base[slot], self.check[slot[1:]] = first, slot[parent]
         self.phrase = np.full(size, -1, np.int32)
-        self.phrase[slot[node]] = np.arange(len(phrases))
+        self.phrase[slot[node]] = np.arange(len(keys))
 
     def _bases(self, parent: np.ndarray, symbol: np.ndarray, nodes: int) -> np.ndarray:
         """A base for each node so that no two children share a slot.
 
         Nodes with many children go first; all of similar size try random places together, and the
-        array grows where few of them fit."""
+        array grows where few of them fit many times over.  So it stays a few times as long as the trie
+        has nodes, and a whole trie fits a task and the driver."""
         rng = np.random.default_rng(0)
         fan = np.bincount(parent, minlength=nodes)
         start = np.cumsum(fan) - fan
         base, room = np.zeros(nodes, np.int64), 2 * len(parent) + 1
         used = np.zeros(room + len(self.words) + 1, bool)
         used[0] = True
+        misses = 0
         for size in range(int(fan.max()).bit_length(), 0, -1):
             left = np.flatnonzero((fan >> (size - 1)) == 1)
             while len(left):
@@ -124,8 +126,9 @@ class Trie:
                 fits = np.logical_and.reduceat(free & ~used[slot], begin)
                 base[left[fits]] = tried[fits]
                 used[slot[np.repeat(fits, width)]] = True
-                if 3 * fits.sum() < len(left):
-                    more = room // 4 + 1
+                misses += 3 * fits.sum() < len(left)
+                if misses == TRIES:
+                    more, misses = room // 8 + 1, 0
                     room, used = room + more, np.concatenate([used, np.zeros(more, bool)])
                 left = left[~fits]
         return base
@@ -190,8 +193,7 @@ def _tries(phrases: DataFrame, limit: int) -> Iterator[Trie]:
         part = phrases.where(F.pmod("key", F.lit(tries)) == number).select("key", "words").toArrow()
         if part.num_rows:
             words = part.column("words").combine_chunks()
-            lists = np.split(words.flatten().to_numpy(), np.cumsum(words.value_lengths().to_numpy())[:-1])
-            yield Trie(lists, part.column("key").to_numpy())
+            yield Trie(words.flatten().to_numpy(), words.value_lengths().to_numpy(), part.column("key").to_numpy())
 
 
 def _over_texts(texts: DataFrame, trie: Trie, job: Callable, kinds: str) -> DataFrame:

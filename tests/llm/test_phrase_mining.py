@@ -4,9 +4,10 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
-from callsift.llm.phrase_mining import collocations, frequent_phrases, top_collocations
+from callsift.llm.phrase_mining import Trie, collocations, frequent_phrases, top_collocations
 
 COLUMNS = ("lang", "phrase", "a", "l", "r", "n", "score")
 
@@ -85,3 +86,12 @@ def test_large_counts_stay_exact(spark):
 def test_no_documents(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
     assert top_collocations(spark, str(tmp_path)).count() == 0
+
+
+def test_trie_stays_short():
+    """A trie's array is a few times as long as its nodes, though some words have very many followers."""
+    rng = np.random.default_rng(1)
+    lengths = rng.integers(2, 6, 100_000)
+    words = np.minimum(rng.zipf(1.2, lengths.sum()), 20_000)
+    trie = Trie(words, lengths, np.arange(len(lengths)))
+    assert len(trie.base) < 8 * (trie.check >= 0).sum()
