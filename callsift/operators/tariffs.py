@@ -43,7 +43,7 @@ def period_tariffs(periods: DataFrame) -> DataFrame:
     middle = middle.groupBy("period").agg(
         F.min(F.col("upto") - F.col("rows")).alias("below"), F.first("total").alias("all_rows"), F.min("step").alias("first"), F.max("step").alias("last")
     )
-    near = rates.join(middle, "period").where("step = first or step = last")
+    near = rates.join(F.broadcast(middle), "period").where("step = first or step = last")
     values = near.groupBy("period", "rate", "below", "all_rows").agg(F.count("*").alias("rows"))
     return _around_middle(values, "rate", F.col("below"), F.col("all_rows")).groupBy("period").agg(F.round(F.avg("rate"), 3).alias("tariff"))
 
@@ -52,7 +52,8 @@ def misrated_charges(processed: DataFrame, tolerance: float = 0.01) -> DataFrame
     """The periods of usage rows whose charge is more than `tolerance` away from minutes times tariff."""
     periods = usage_periods(processed)
     expected = F.col("minutes") * F.col("tariff")
-    rated = periods.join(period_tariffs(periods), "period").withColumn("expected_charge", expected)
+    # One row per period goes to all tasks: a shuffled join would bring all rows of a period to one of them.
+    rated = periods.join(F.broadcast(period_tariffs(periods)), "period").withColumn("expected_charge", expected)
     rated = rated.withColumn("difference", F.round(F.col("charge") - F.col("expected_charge"), 4)).where(F.abs("difference") > tolerance)
     return rated.select(
         "source_path", "batch_date", "phone_number", "period", "minutes", "charge", "tariff", "expected_charge", "difference"

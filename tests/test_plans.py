@@ -71,3 +71,13 @@ def test_heavy_subscribers_count_only_candidates_at_the_scan(spark, sf001):
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line or "Scan parquet" in line)
     assert "phone_number" in scan and "PushedFilters: [IsNotNull(phone_number), " in scan
     assert "day_mins" not in scan
+
+
+def test_tariffs_go_to_the_rows(spark, sf001):
+    """A period's tariff is sent to all tasks; its rows are never gathered in one, however many there are."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(usage.rerate_usage_charges(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin [period" in plan and "SortMergeJoin [period" not in plan
