@@ -179,8 +179,9 @@ def fraud_features(processed: DataFrame, landed: DataFrame, days: int = 7) -> Da
     """What was known of each phone before each day on which it has rows, with that day's label.
 
     A row counts for the `days` days after its own, from the first that began after its file had landed;
-    rows of files that never landed count for none.  Rows are summed per phone, day and file before they
-    are spread over those days, so a number with very many rows stays small.  Distinct days are kept as
+    rows of files that never landed count for none.  Rows are summed per phone, day and file before a
+    phone's sums are brought together, so a number with very many rows stays small, and only then are they
+    spread over those days, so the copies are never shuffled.  Distinct days are kept as
     bits, one per day back."""
     arrival = landed.groupBy("source_path").agg(F.to_date(F.min("landed_at")).alias("landed_on"))
     parts = (
@@ -192,7 +193,8 @@ def fraud_features(processed: DataFrame, landed: DataFrame, days: int = 7) -> Da
             F.max(any_flag()).alias("flagged"),
             *(F.sum(c).alias(c) for c in ("total_charge", "intl_calls", "custserv_calls")),
         )
-        .join(arrival, "source_path", "left")
+        .join(F.broadcast(arrival), "source_path", "left")
+        .repartition("phone_number")
         .withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(days))))
         .withColumn("day", F.date_add("batch_date", F.col("back")))
         .where("back = 0 or day > landed_on")

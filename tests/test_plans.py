@@ -81,3 +81,10 @@ def test_tariffs_go_to_the_rows(spark, sf001):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin [period" in plan and "SortMergeJoin [period" not in plan
+
+
+def test_days_ahead_are_not_shuffled(spark, sf001):
+    """Sums of a phone are brought together before each is copied to the days it counts for."""
+    plan = _plan(usage.build_fraud_features(spark, sf001))
+    spread = plan.index("Generate explode(")
+    assert "Exchange" not in plan[:spread] and "Exchange hashpartitioning(phone_number" in plan[spread:]
