@@ -88,3 +88,9 @@ def test_days_ahead_are_not_shuffled(spark, sf001):
     plan = _plan(usage.build_fraud_features(spark, sf001))
     spread = plan.index("Generate explode(")
     assert "Exchange" not in plan[:spread] and "Exchange hashpartitioning(phone_number" in plan[spread:]
+
+
+def test_repeated_rows_are_counted_after_the_shuffle(spark, sf001):
+    """Tasks that read the input keep no table of its rows in memory."""
+    plan = _plan(usage.dedup_rows(spark, sf001))
+    assert "HashAggregate" in plan and "HashAggregate" not in plan[plan.index("Exchange ") :]
