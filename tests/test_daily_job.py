@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import date
 
 from callsift.plans import daily
-from callsift.schemas import RAW_HEADERS
+from callsift.schemas import PROCESSED_COLUMNS, RAW_HEADERS
+from callsift.sinks import csv_files as sinks
 
 ROW = ["555-1", "10", "0", "100.5", "101", "80.02", "10", "3", "27.1", "1", "2", "10.1", "4.9", "11", "2.79", "6", "true"]
 
@@ -114,6 +116,23 @@ def test_rerun_drops_outputs_of_files_gone_from_the_date(spark):
     assert _stored(spark, layout) == {("CDR_Processed_1_2024-03-01.csv", "555-1")}
 
 
+def test_replacing_many_dates_reads_the_rows_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    days = [date(2024, 3, day) for day in (1, 2, 3)]
+    names = [c for c in PROCESSED_COLUMNS if c != "batch_date"]
+    schema = ", ".join(f"{c} string" for c in names) + ", batch_date date, processed_file string"
+    rows = spark.sparkContext.parallelize([(*names, day, f"P_1_{day}.csv") for day in days], 1).map(counted)
+    root = tempfile.mkdtemp(prefix="run-dates-")
+    sinks.write_processed(spark.createDataFrame(rows, schema), root, [day.isoformat() for day in days])
+    assert read.value == len(days)
+    assert sorted(os.listdir(f"{root}/batch_date=2024-03-02")) == ["processed_file=P_1_2024-03-02.csv"]
+
+
 def test_invalid_headers_are_held_back(spark):
     landing = _landing(FILES)
     with open(os.path.join(landing, "2024-03-01", "x.csv"), "w", encoding="utf-8") as f:
