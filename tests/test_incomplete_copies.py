@@ -3,7 +3,7 @@ from __future__ import annotations
 from collections import defaultdict
 from datetime import date
 
-from callsift.operators.dedup import ROW_KEY, dedup_rows, with_fuller_rows
+from callsift.operators.dedup import NUMBER_KEY, ROW_KEY, dedup_rows, with_fuller_rows
 from callsift.plans import daily
 from callsift.schemas import PROCESSED_COLUMNS
 from callsift.sources.tables import usage_rows
@@ -42,3 +42,8 @@ def test_made_up_rows(spark, sf001):
     rows = [(r[0], date(2024, 3, 1), *r[2:]) for r in (row("a"), row("a", 4), row("a", 4, 5), row("b", 4), row("b", 5), row(None), row(None, 4), row("c", 18))]
     found = with_fuller_rows(spark.createDataFrame(rows, kinds)).where("not covered").collect()
     assert {tuple(r[c] for c in ROW_KEY) for r in found} == brute_force(set(rows)) == {rows[0], *rows[3:]}
+
+
+def test_rows_are_shuffled_once(spark, sf001):
+    found = with_fuller_rows(dedup_rows(usage_rows(spark, sf001), NUMBER_KEY))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
