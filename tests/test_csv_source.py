@@ -4,7 +4,9 @@ All file contents below are made up for the test."""
 
 from __future__ import annotations
 
+import contextlib
 import datetime
+import io
 import os
 import tempfile
 
@@ -109,3 +111,21 @@ def test_any_width_and_names_with_brackets(spark, tmp_path):
         rows = scan_raw_files(spark, str(tmp_path / "landing"), ["2024-03-01"], headers=headers).rows
         assert rows.count() == 3
         assert {(r.phone_number, r.account_length) for r in rows.collect()} == {("555-1", 10)}
+
+
+def test_common_layouts_are_read_with_types(spark, tmp_path):
+    """Files of one layout are read with declared types; made-up lines that do not fit them lose nothing."""
+    line = "555-{},10,0,100.5,{},80.02,10,3,27.1,1,2,10.1,4.9,11,2.79,6,true"
+    short, long = line.format(3, 103).removesuffix(",6,true"), line.format(4, 104) + ",more"
+    header = ",".join(RAW_HEADERS)
+    (tmp_path / "landing" / DAY).mkdir(parents=True)
+    (tmp_path / "landing" / DAY / "a.csv").write_text("\n".join([header, line.format(1, 101), line.format(2, " 102 "), short, long]) + "\n")
+    known = _catalog(spark, {"a.csv": header})
+    rows, plain = (scan_raw_files(spark, str(tmp_path / "landing"), [DAY], headers=h).rows for h in (known, None))
+    assert sorted(rows.collect()) == sorted(plain.collect())
+    got = {r["phone_number"]: (r["day_calls"], r["custserv_calls"], r["is_fraud"]) for r in rows.collect()}
+    assert got == {"555-1": (101, 6, True), "555-2": (102, 6, True), "555-3": (103, None, None), "555-4": (104, 6, True)}
+    assert rows.count() == rows.select("phone_number").distinct().count() == 4
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        rows.explain()
+    assert "_c1:int" in plan.getvalue() and "_c3:double" in plan.getvalue()
